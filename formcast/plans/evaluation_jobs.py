@@ -14,6 +14,7 @@ from formcast.functions.scalars import win_label
 from formcast.operators import metrics, pairing
 from formcast.operators.form import form_table
 from formcast.plans.common import CUTOFF, aliases, played
+from formcast.plans.sql_parts import RULE_PREDICTIONS_CTE
 
 
 def rule_predictions_with_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +55,41 @@ def consensus_picks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consensus_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.consensus_precision(consensus_picks(spark, data_dir))
+
+
+# Reference SQL (DuckDB, input tables as views) stating what each job returns.
+
+RULE_PREDICTIONS_SQL = f"WITH {RULE_PREDICTIONS_CTE} SELECT team, date, actual, predicted FROM rule_preds"
+
+CONFUSION_MATRIX_SQL = f"""
+WITH {RULE_PREDICTIONS_CTE}
+SELECT CAST(c.actual AS INTEGER) AS actual,
+       count(p.predicted) FILTER (WHERE p.predicted = 0) AS predicted_0,
+       count(p.predicted) FILTER (WHERE p.predicted = 1) AS predicted_1
+FROM (VALUES (0), (1)) c(actual) LEFT JOIN rule_preds p ON p.actual = c.actual
+GROUP BY c.actual
+"""
+
+ACCURACY_SQL = f"""
+WITH {RULE_PREDICTIONS_CTE}
+SELECT CAST(count(*) FILTER (WHERE actual = predicted) AS DOUBLE) / nullif(count(*), 0) AS accuracy FROM rule_preds
+"""
+
+PRECISION_SQL = f"""
+WITH {RULE_PREDICTIONS_CTE}
+SELECT coalesce(CAST(count(*) FILTER (WHERE predicted = 1 AND actual = 1) AS DOUBLE)
+                / nullif(count(*) FILTER (WHERE predicted = 1), 0), 0.0) AS precision
+FROM rule_preds
+"""
+
+MIRROR_PAIRS_SQL = f"WITH {RULE_PREDICTIONS_CTE} SELECT * FROM rule_pairs"
+
+CONSENSUS_PICKS_SQL = f"WITH {RULE_PREDICTIONS_CTE} SELECT * FROM rule_pairs WHERE predicted_x = 1 AND predicted_y = 0"
+
+CONSENSUS_PRECISION_SQL = f"""
+WITH {RULE_PREDICTIONS_CTE},
+picks AS (SELECT * FROM rule_pairs WHERE predicted_x = 1 AND predicted_y = 0)
+SELECT count(*) AS picks, count(*) FILTER (WHERE actual_x = 1) AS hits,
+       coalesce(CAST(count(*) FILTER (WHERE actual_x = 1) AS DOUBLE) / nullif(count(*), 0), 0.0) AS precision
+FROM picks
+"""

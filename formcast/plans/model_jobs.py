@@ -20,6 +20,7 @@ from formcast.operators.form import form_table
 from formcast.plans.common import CUTOFF, aliases, played, written
 from formcast.plans.feature_jobs import upcoming_fixture_features
 from formcast.plans.request_jobs import parsed_requests, request_inputs
+from formcast.plans.sql_parts import CURRENT_CTE, FORM_CTE, USABLE_CTE
 from formcast.session import checkpoint_root, job_folder, run_folder
 from formcast.sources import requests
 
@@ -227,3 +228,19 @@ def batch_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     preds.write.mode("overwrite").json(f"{out}/predictions")
     return spark.read.schema("request_id bigint, prediction int").json(f"{out}/predictions")
 
+
+
+# Reference SQL (DuckDB, input tables as views) for the parts of the model jobs
+# that the data fixes: the size of the training set and of the model.
+
+BASE_MODEL_TRAIN_SAVE_SQL = f"""
+WITH {CURRENT_CTE}, {USABLE_CTE}
+SELECT count(*) AS n_train, 4 AS n_features, 50 AS n_trees FROM usable WHERE date < DATE '2022-01-01'
+"""
+
+FORM_MODEL_TRAIN_SAVE_SQL = f"""
+WITH {FORM_CTE}, {USABLE_CTE}
+SELECT count(*) AS n_train, 12 AS n_features, 50 AS n_trees
+FROM usable u JOIN form_rows f ON f.team = u.team AND f.date = u.date
+WHERE u.date < DATE '2022-01-01'
+"""

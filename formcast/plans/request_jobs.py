@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from formcast.operators.features import apply_codes, training_dictionary, usable_rows, with_new_team
 from formcast.functions.scalars import day_code, hour_from_time, parse_match_date
 from formcast.plans.common import CUTOFF, aliases, played, table
+from formcast.plans.sql_parts import CURRENT_CTE, DICTIONARY_CTE, REQUESTS_CTE, USABLE_CTE, date_of, hour_of
 from formcast.sources import requests
 
 
@@ -45,3 +46,28 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     dictionary = training_dictionary(usable_rows(played(spark, data_dir)), CUTOFF)
     coded = apply_codes(inputs, dictionary)
     return coded.select("request_id", "venue_code", "opp_code", "hour", "day_code")
+
+
+# Reference SQL (DuckDB, input tables as views) stating what each job returns.
+
+REJECTED_REQUESTS_SQL = f"WITH {REQUESTS_CTE} SELECT received_at, body, reason FROM req_checked WHERE reason IS NOT NULL"
+
+REQUEST_RETRIES_SQL = f"""
+WITH {REQUESTS_CTE}
+SELECT request_id, count(*) AS copies, min(received_at) AS first_received_at, max(received_at) AS last_received_at,
+       min(body) = max(body) AS same_body
+FROM req_fields WHERE request_id IS NOT NULL GROUP BY request_id HAVING count(*) >= 2
+"""
+
+REQUEST_FEATURES_SQL = f"""
+WITH {CURRENT_CTE}, {USABLE_CTE}, {DICTIONARY_CTE}, {REQUESTS_CTE},
+named AS (
+  SELECT r.*, coalesce(a.canonical, trim(r.opponent)) AS opponent_name
+  FROM accepted r LEFT JOIN team_aliases a ON a.name = trim(r.opponent)
+)
+SELECT n.request_id, coalesce(v.code, -1) AS venue_code, coalesce(o.code, -1) AS opp_code,
+       {hour_of('n.time')} AS hour, CAST(isodow({date_of('n.date')}) - 1 AS INTEGER) AS day_code
+FROM named n
+LEFT JOIN dictionary v ON v.column_name = 'venue' AND v.value = n.venue
+LEFT JOIN dictionary o ON o.column_name = 'opponent' AND o.value = n.opponent_name
+"""
