@@ -34,14 +34,18 @@ def latest_per_key(
     rows: DataFrame,
     key: list[str],
     values: list[str],
-    order: Column,
+    order: list[Column],
 ) -> DataFrame:
     """For each ``key``, the ``values`` of the row with the greatest ``order``.
 
-    Equal rows collapse into one; among differing rows with the same greatest
-    order, any one is kept.
+    Equal rows collapse into one.  Among differing rows with the same
+    greatest ``order``, the greatest row (comparing ``values`` in turn, NULL
+    lowest) wins, so the result never depends on partitioning or arrival
+    order.  ``max`` over a struct is an ordinary aggregate, combined
+    map-side before the shuffle.
     """
-    picked = rows.groupBy(*key).agg(F.max_by(F.struct(*values), order).alias("_latest"))
+    ranked = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order)], *[F.col(v) for v in values])
+    picked = rows.groupBy(*key).agg(F.max(ranked).alias("_latest"))
     return picked.select(*key, *[F.col(f"_latest.{v}").alias(v) for v in values])
 
 
@@ -53,7 +57,7 @@ def current_rows(log: DataFrame) -> DataFrame:
     """
     dated = with_match_date(log).where(F.col("match_date").isNotNull())
     dated = dated.drop("date").withColumnRenamed("match_date", "date")
-    return latest_per_key(dated, ["team", "date"], _VALUE_COLUMNS, F.col("ingested_at"))
+    return latest_per_key(dated, ["team", "date"], _VALUE_COLUMNS, [F.col("ingested_at")])
 
 
 def played_rows(current: DataFrame) -> DataFrame:
@@ -99,5 +103,5 @@ def merge_versions(log_rows: DataFrame, upload_rows: DataFrame, merged: DataFram
     both = parts[0]
     for p in parts[1:]:
         both = both.unionByName(p)
-    order = F.struct(F.col("ingested_at"), (F.col("source") == F.lit("upload")).alias("is_upload"))
+    order = [F.col("ingested_at"), F.col("source") == F.lit("upload")]
     return latest_per_key(both, ["team", "date"], _VALUE_COLUMNS + ["source"], order)

@@ -39,6 +39,9 @@ def num(col: str) -> str:
 
 CURRENT_VALUES = ", ".join(c for c in CURRENT_COLUMNS if c not in ("team", "date"))
 
+# Tie-break among versions with the same stamp: the greatest row, NULL lowest.
+TIE_BREAK = ", ".join(f"{c} DESC NULLS LAST" for c in CURRENT_COLUMNS if c not in ("team", "date"))
+
 # Current rows and played rows as common table expressions.
 CURRENT_CTE = f"""
 parsed_log AS (
@@ -47,7 +50,7 @@ parsed_log AS (
 current_rows AS (
   SELECT team, pdate AS date, {CURRENT_VALUES}
   FROM parsed_log WHERE pdate IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY team, pdate ORDER BY ingested_at DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY team, pdate ORDER BY ingested_at DESC, {TIE_BREAK}) = 1
 ),
 played AS (SELECT * FROM current_rows WHERE result IS NOT NULL)
 """
