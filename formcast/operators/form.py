@@ -35,12 +35,15 @@ def rolling_mean_prior(
     all statistics have full windows.
     """
     w = Window.partitionBy(key).orderBy(order).rowsBetween(-window, -1)
-    out = played
-    complete = F.lit(True)
+    # All window expressions sit in one projection so Spark plans a single
+    # Window operator over one exchange and one sort.
+    rolled = []
     for s in stats:
         v = missing_to_null(F.col(s))
-        n = F.count(v).over(w)
-        out = out.withColumn(_rolled(s), F.when(n == window, F.avg(v).over(w)))
+        rolled.append(F.when(F.count(v).over(w) == window, F.avg(v).over(w)).alias(_rolled(s)))
+    out = played.select("*", *rolled)
+    complete = F.lit(True)
+    for s in stats:
         complete = complete & F.col(_rolled(s)).isNotNull()
     return out.withColumn("_complete", complete)
 

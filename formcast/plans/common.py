@@ -1,12 +1,22 @@
-"""Shared inputs of the jobs: raw tables, current rows, played rows, aliases."""
+"""Shared inputs of the jobs: raw tables, current rows, played rows, aliases.
+
+Current rows are the first stage of every analysis.  They are resolved once
+per version of the input log and stored as a parquet table below the
+checkpoint folder; later jobs read that table, so their scans are pruned to
+the columns they use and their filters are pushed into the parquet reader,
+instead of re-resolving every column of the raw log.
+"""
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from formcast.operators.current import current_rows, played_rows
-from formcast.session import apply_recommended_conf
-from formcast.sources.tables import read_table
+from formcast.session import apply_recommended_conf, job_folder
+from formcast.sources.tables import CURRENT_COLUMNS, read_table, table_path
 
 CUTOFF = "2022-01-01"
 
@@ -20,8 +30,31 @@ def log(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "match_log")
 
 
+def input_version(spark: SparkSession, path: str) -> str:
+    """A fingerprint of the files under ``path``: names, sizes and modification times."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    entries = []
+    files = fs.listFiles(jvm_path, True)
+    while files.hasNext():
+        status = files.next()
+        entries.append(f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:20]
+
+
 def current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_rows(log(spark, data_dir))
+    """Current rows of the log in ``data_dir``, resolved once per input version."""
+    source = table_path(data_dir, "match_log")
+    path = job_folder(spark, "current_rows", input_version(spark, source))
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        pass
+    resolved = current_rows(log(spark, data_dir)).select(*CURRENT_COLUMNS)
+    # Clustering by team and day lets row-group statistics skip files for
+    # team filters and hands later per-team windows nearly sorted input.
+    resolved.sortWithinPartitions("team", "date").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def played(spark: SparkSession, data_dir: str) -> DataFrame:
