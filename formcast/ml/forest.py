@@ -36,6 +36,11 @@ SEED = 1
 MIN_INSTANCES_PER_NODE = 5
 MAX_DEPTH = 10
 MAX_BINS = 32
+# How the trees are grown, not what they are: node ids are cached between
+# levels (checkpointed to the session's checkpoint folder) and more nodes are
+# split per pass over the data.  Both leave the fitted model unchanged.
+CACHE_NODE_IDS = True
+MAX_MEMORY_MB = 1024
 
 
 def feature_names(with_form: bool) -> list[str]:
@@ -57,10 +62,17 @@ def forest_pipeline(with_form: bool, max_depth: int = MAX_DEPTH, label: str = "t
         labelCol=label, featuresCol="features", numTrees=NUM_TREES, seed=SEED,
         minInstancesPerNode=MIN_INSTANCES_PER_NODE, maxDepth=max_depth, maxBins=MAX_BINS,
         featureSubsetStrategy=str(max(1, int(math.floor(math.sqrt(len(names)))))),
+        cacheNodeIds=CACHE_NODE_IDS, maxMemoryInMB=MAX_MEMORY_MB,
     )
     return Pipeline(stages=[indexer, as_numbers, assembler, forest])
 
 
+def settings_key(with_form: bool, max_depth: int = MAX_DEPTH) -> str:
+    """A text naming every setting that shapes the fitted model."""
+    return (f"form={with_form},trees={NUM_TREES},seed={SEED},min={MIN_INSTANCES_PER_NODE},"
+            f"depth={max_depth},bins={MAX_BINS}")
+
+
 def stable_layout(rows: DataFrame, partitions: int) -> DataFrame:
     """Fix the training rows' partitioning and order, so a seeded fit repeats.
 

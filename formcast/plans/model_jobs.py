@@ -17,12 +17,13 @@ from formcast.ml import forest
 from formcast.operators import metrics, pairing
 from formcast.operators.features import usable_rows
 from formcast.operators.form import form_table
-from formcast.plans.common import CUTOFF, aliases, played, written
+from formcast.plans.common import CUTOFF, aliases, input_version, played, written
 from formcast.plans.feature_jobs import upcoming_fixture_features
 from formcast.plans.request_jobs import parsed_requests, request_inputs
 from formcast.plans.sql_parts import CURRENT_CTE, FORM_CTE, USABLE_CTE
 from formcast.session import checkpoint_root, job_folder, run_folder
 from formcast.sources import requests
+from formcast.sources.tables import table_path
 
 FEATURE_SETS = {"base": False, "form": True}
 
@@ -42,7 +43,10 @@ def modelling_rows(played_rows: DataFrame, with_form: bool) -> DataFrame:
 
 
 def model_path(spark: SparkSession, data_dir: str, feature_set: str) -> str:
-    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    """Folder of the model fitted on this version of the log with these settings."""
+    version = input_version(spark, table_path(data_dir, "match_log"))
+    settings = forest.settings_key(FEATURE_SETS[feature_set])
+    key = hashlib.sha1(f"{version}|{settings}".encode()).hexdigest()[:20]
     return job_folder(spark, "models", f"{feature_set}-{key}")
 
 
@@ -61,13 +65,23 @@ def train_and_save(spark: SparkSession, data_dir: str, feature_set: str) -> tupl
 
 
 def saved_model(spark: SparkSession, data_dir: str, feature_set: str):
-    """The saved model for ``data_dir``, fitted and saved first if there is none."""
+    """The model saved for this version of the log, fitted and saved first if missing.
+
+    The folder name encodes the input files' version and every setting that
+    shapes the fit, and fits are seeded on a fixed layout, so a loaded model
+    is the model a fresh fit would produce.
+    """
     try:
         return forest.load(model_path(spark, data_dir, feature_set))
     except Exception:
         return train_and_save(spark, data_dir, feature_set)[0]
 
 
+def training_rows(spark: SparkSession, data_dir: str, feature_set: str) -> DataFrame:
+    rows = modelling_rows(played(spark, data_dir), FEATURE_SETS[feature_set])
+    return rows.where(F.col("date") < _cutoff())
+
+
 def _train_summary(model, train: DataFrame) -> DataFrame:
     return train.agg(F.count(F.lit(1)).alias("n_train")).select(
         "n_train",
@@ -97,13 +111,16 @@ def test_predictions(spark: SparkSession, data_dir: str, feature_set: str, model
 def backtest_evaluation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each feature set before the cutoff, predict the rest, report the scores.
 
-    Per-row predictions and confusion counts are written next to the
-    report.
+    The fit of each feature set is the saved one when it exists for this
+    version of the log (it is the same seeded fit), else it is fitted and
+    saved here.  Per-row predictions and confusion counts are written next
+    to the report.
     """
     out = run_folder(spark, "backtest_evaluation_run")
     reports = []
     for name in FEATURE_SETS:
-        model, train = train_and_save(spark, data_dir, name)
+        model = saved_model(spark, data_dir, name)
+        train = training_rows(spark, data_dir, name)
         preds = test_predictions(spark, data_dir, name, model).select(
             F.lit(name).alias("feature_set"), "team", "date", "comp", "actual", "predicted", "probability_win"
         )
