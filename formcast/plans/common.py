@@ -15,14 +15,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from formcast.operators.current import current_rows, played_rows
-from formcast.session import apply_recommended_conf, job_folder
+from formcast.session import job_folder
 from formcast.sources.tables import CURRENT_COLUMNS, read_table, table_path
 
 CUTOFF = "2022-01-01"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    apply_recommended_conf(spark)
     return read_table(spark, data_dir, name)
 
 

@@ -14,13 +14,15 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
 def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the settings the jobs rely on (idempotent)."""
+    """Turn on adaptive execution and its skew and coalescing rules (Spark's defaults).
+
+    Jobs do not change session settings themselves; call this once on a
+    session whose settings differ.
+    """
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
 

@@ -37,6 +37,7 @@ def replace_buckets(df: DataFrame, path: str) -> None:
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        # One task per bucket writes one file per bucket per batch.
+        df.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)

@@ -80,3 +80,20 @@ def test_request_reasons(spark):
     assert accepted == {1: T, 2: T + dt.timedelta(seconds=1)}
     retries = request_retries(parsed).collect()
     assert [(r.request_id, r.copies, r.same_body) for r in retries] == [(1, 2, True)]
+
+
+def test_read_csv_files_binds_by_header(spark, tmp_path):
+    # Made-up CSV file for the test, written in the layout of a downloaded page.
+    path = tmp_path / "page.csv"
+    path.write_text(
+        ",date,time,team,gf,notes,season\n"
+        '0,2022-01-01,16:30,Alpha United,2,"late, decisive",2022\n'
+        "1,2022-01-08,15:00,Alpha United,NA,,2022\n"
+        "2,2022-01-15,TBD,Alpha United,x,null,2022\n"
+    )
+    from formcast.sources.csv_lines import read_csv_files
+
+    rows = {r.row_label: r for r in read_csv_files(spark, str(path)).collect()}
+    assert rows[0].time == "16:30" and rows[0].gf == 2.0 and rows[0].notes == "late, decisive"
+    assert rows[1].gf is None and rows[1].notes is None and rows[1].problem is None
+    assert rows[2].problem == "not_a_number" and rows[2].notes is None and rows[2].season == 2022
