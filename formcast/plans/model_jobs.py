@@ -186,6 +186,7 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, first_month: str =
     rows = modelling_rows(played(spark, data_dir), True).withColumn(
         "month", F.trunc("date", "month")
     ).checkpoint(eager=True)
+    out = run_folder(spark, "walk_forward_backtest")
     months = [
         r["month"] for r in rows.where(F.col("month") >= F.lit(first_month).cast("date"))
         .select("month").distinct().orderBy("month").collect()
@@ -199,7 +200,7 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, first_month: str =
         stats = metrics.evaluation_summary(preds).crossJoin(train.agg(F.count(F.lit(1)).alias("n_train")))
         results.append(written(
             stats.select(F.lit(month).alias("month"), "n_train", "n_test", "predicted_wins", "precision"),
-            f"{run_folder(spark, 'walk_forward_backtest')}/month={month}",
+            f"{out}/month={month}",
         ))
     if not results:
         return spark.createDataFrame([], "month date, n_train bigint, n_test bigint, predicted_wins bigint, precision double")

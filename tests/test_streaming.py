@@ -1,13 +1,14 @@
 """Streaming jobs equal their batch results across batch splits, restarts and replays."""
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from formcast.operators.current import current_rows
+from formcast.operators.current import current_rows, played_rows
 from formcast.operators.form import latest_form
-from formcast.operators.current import played_rows
 from formcast.plans import model_jobs
 from formcast.plans.common import aliases
 from formcast.sources.csv_lines import parse_upload_lines, well_formed, upload_row_columns
+from formcast.sources.requests import parse_requests
 from formcast.sources.tables import read_table
 from formcast.streaming import current_rows as current_stream
 from formcast.streaming import requests as request_stream
@@ -17,7 +18,7 @@ from tests.frames import normalised
 
 def _split(df, order, pieces, out):
     """Write ``df`` as ``pieces`` parquet files of consecutive rows in ``order``."""
-    ranked = df.withColumn("_piece", F.ntile(pieces).over(__import__("pyspark").sql.Window.orderBy(*order)))
+    ranked = df.withColumn("_piece", F.ntile(pieces).over(Window.orderBy(*order)))
     paths = []
     for i in range(1, pieces + 1):
         path = f"{out}/piece-{i:02d}"
@@ -96,7 +97,6 @@ def test_request_monitor_and_scoring_survive_restart(spark, small_dir, tmp_path)
         request_stream.start_scoring(spark, str(source), raw.schema, model, aliases(spark, small_dir), scores,
                                      str(tmp_path / "c2"), model_jobs.score_requests,
                                      max_files_per_trigger=1).awaitTermination()
-    from formcast.sources.requests import parse_requests
     parsed = parse_requests(raw)
     expected_counts = request_stream.hourly_counts(parsed)
     assert _rows(spark.read.parquet(counts)) == _rows(expected_counts)
