@@ -100,34 +100,29 @@ def form_before(
 ) -> DataFrame:
     """Attach to each fixture the form over the ``window`` played rows before it.
 
-    This is an as-of join done with one window: each played row carries the
-    form *after* it (itself and the ``window - 1`` before), fixtures are
-    interleaved by date, and each fixture takes the last non-null form of
-    the rows preceding it.  Fixtures whose window is incomplete or holds a
-    missing value are left out.
+    This is an as-of lookup done inside one partitioning: played rows and
+    fixtures are unioned and exchanged once by team; a running count numbers
+    the played rows, and each fixture shares the number of the last played
+    row before it.  A range frame over that number then covers exactly the
+    ``window`` latest played rows (fixtures carry no statistics, so they never
+    count).  Fixtures whose window is incomplete or holds a missing value are
+    left out.
     """
-    trail = Window.partitionBy(key).orderBy(order).rowsBetween(-(window - 1), 0)
-    fields = []
+    fx_cols = [c for c in fixtures.columns if c not in (key, order)]
+    values = played.select(key, order, *[missing_to_null(F.col(s)).alias(f"_v_{s}") for s in stats])
+    both = values.withColumn("_played", F.lit(1)).unionByName(
+        fixtures.withColumn("_played", F.lit(0)), allowMissingColumns=True
+    )
+    running = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    both = both.withColumn("_ord", F.sum("_played").over(running))
+    frame = Window.partitionBy(key).orderBy("_ord").rangeBetween(-(window - 1), 0)
+    rolled = []
     complete = F.lit(True)
     for s in stats:
-        v = missing_to_null(F.col(s))
-        n = F.count(v).over(trail)
-        complete = complete & (n == window)
-        fields.append(F.avg(v).over(trail).alias(_rolled(s)))
-    after = played.select(
-        key, order,
-        F.when(complete, F.struct(*fields)).alias("_after"),
-        F.lit(True).alias("_played"),
+        v = F.col(f"_v_{s}")
+        rolled.append(F.avg(v).over(frame).alias(_rolled(s)))
+        complete = complete & (F.count(v).over(frame) == window)
+    out = both.select(key, order, "_played", *fx_cols, *rolled, complete.alias("_complete"))
+    return out.where((F.col("_played") == 0) & F.col("_complete")).select(
+        key, order, *fx_cols, *[_rolled(s) for s in stats]
     )
-    fx_cols = [c for c in fixtures.columns if c not in (key, order)]
-    fx = fixtures.withColumn("_played", F.lit(False))
-    both = after.unionByName(fx, allowMissingColumns=True)
-    # The played row right before each fixture decides its form.  Played rows
-    # are wrapped in a struct so that one with an incomplete window still
-    # counts as "the previous played row" and then drops the fixture.
-    last_played = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    wrapped = F.when(F.col("_played"), F.struct(F.col("_after").alias("a")))
-    both = both.withColumn("_prev", F.last(wrapped, ignorenulls=True).over(last_played))
-    out = both.where(~F.col("_played")).withColumn("_form", F.col("_prev.a"))
-    out = out.where(F.col("_form").isNotNull())
-    return out.select(key, order, *fx_cols, *[F.col(f"_form.{_rolled(s)}").alias(_rolled(s)) for s in stats])
