@@ -6,7 +6,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formcast.session import checkpoint_root
 from formcast.sources import requests as req
+from formcast.streaming.buckets import BUCKET, bucket_of, touched_buckets
 
 
 def hourly_counts(parsed: DataFrame) -> DataFrame:
@@ -46,33 +48,50 @@ def start_counts(spark: SparkSession, source: str, schema, out_path: str, checkp
 class ScoringWriter:
     """``foreachBatch`` scoring each new request once, from its earliest line.
 
-    Rejected lines and predictions are written per batch id, with overwrite,
+    Rejected lines and predictions are written per batch id with overwrite,
     so a replayed batch rewrites its own output instead of adding to it.
-    Requests already answered by earlier batches are skipped with an
-    anti-join on the compact table of answered ids.
+    Answered ids are kept in a table partitioned by id bucket and batch id;
+    a batch reads only the buckets its requests fall in, from earlier
+    batches, and skips those ids with an anti-join.
     """
 
-    def __init__(self, model, aliases: DataFrame, out_dir: str, score):
+    def __init__(self, model, aliases: DataFrame, out_dir: str, score, buckets: int = 64):
         self.model = model
         self.aliases = aliases
         self.out_dir = out_dir
         self.score = score
+        self.buckets = buckets
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = req.parse_requests(batch)
+        checkpoint_root(spark)
+        parsed = req.parse_requests(batch).checkpoint(eager=True)
         req.rejected(parsed).write.mode("overwrite").parquet(f"{self.out_dir}/rejected/batch_id={batch_id}")
-        answers = self.score(parsed, self.aliases, self.model)
-        try:
-            earlier = spark.read.parquet(f"{self.out_dir}/answered").where(F.col("batch_id") < batch_id)
-            answers = answers.join(earlier.select("request_id"), "request_id", "left_anti")
-        except AnalysisException:
-            pass
-        answers.write.mode("overwrite").json(f"{self.out_dir}/predictions/batch_id={batch_id}")
-        written = spark.read.schema("request_id bigint, prediction int").json(
+        answers = self.score(parsed, self.aliases, self.model).withColumn(
+            BUCKET, bucket_of(F.col("request_id"), self.buckets)
+        ).checkpoint(eager=True)
+        touched = touched_buckets(answers)
+        if touched:
+            try:
+                earlier = spark.read.parquet(f"{self.out_dir}/answered").where(
+                    F.col(BUCKET).isin(touched) & (F.col("batch_id") < batch_id)
+                )
+                answers = answers.join(earlier.select("request_id"), "request_id", "left_anti")
+            except AnalysisException:
+                pass
+        answers = answers.checkpoint(eager=True)
+        answers.select("request_id", "prediction").write.mode("overwrite").json(
             f"{self.out_dir}/predictions/batch_id={batch_id}"
         )
-        written.select("request_id").write.mode("overwrite").parquet(f"{self.out_dir}/answered/batch_id={batch_id}")
+        answered = answers.select("request_id", BUCKET, F.lit(batch_id).alias("batch_id"))
+        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        try:
+            answered.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET, "batch_id").parquet(
+                f"{self.out_dir}/answered"
+            )
+        finally:
+            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
 def start_scoring(spark: SparkSession, source: str, schema, model, aliases: DataFrame, out_dir: str,
