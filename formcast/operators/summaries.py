@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formcast.functions.scalars import is_missing, missing_to_null
@@ -60,3 +60,55 @@ def approx_stat_quantiles(played: DataFrame, stats=("sh", "dist"), accuracy: int
     for s in stats:
         cols += [F.col(f"_{s}")[0].alias(f"{s}_p50"), F.col(f"_{s}")[1].alias(f"{s}_p90")]
     return out.select(*cols)
+
+
+def league_table(played: DataFrame) -> DataFrame:
+    """Standings per competition and season: points (3 a win, 1 a draw) and position.
+
+    Position ranks teams by points, goal difference, goals for, then name;
+    the ranking window is partitioned by competition and season, so each
+    partition holds one table's clubs.
+    """
+    gf, ga = missing_to_null("gf"), missing_to_null("ga")
+    totals = played.groupBy("comp", "season", "team").agg(
+        F.count(F.lit(1)).alias("played"),
+        F.count_if(F.col("result") == "W").alias("wins"),
+        F.count_if(F.col("result") == "D").alias("draws"),
+        F.count_if(F.col("result") == "L").alias("losses"),
+        F.coalesce(F.sum(gf), F.lit(0.0)).alias("goals_for"),
+        F.coalesce(F.sum(ga), F.lit(0.0)).alias("goals_against"),
+    )
+    totals = totals.withColumn("goal_difference", F.col("goals_for") - F.col("goals_against")).withColumn(
+        "points", (3 * F.col("wins") + F.col("draws")).cast("bigint")
+    )
+    w = Window.partitionBy("comp", "season").orderBy(
+        F.col("points").desc(), F.col("goal_difference").desc(), F.col("goals_for").desc(), F.col("team")
+    )
+    return totals.withColumn("position", F.row_number().over(w).cast("int"))
+
+
+def result_streaks(played: DataFrame) -> DataFrame:
+    """Each team's longest runs of wins and of matches without defeat.
+
+    Gaps and islands: a run is a maximal stretch of consecutive played
+    matches (in date order) with the property; its length comes from the
+    difference of two row numbers.  Windows are per team, bounded by the
+    club's history.
+    """
+    by_date = Window.partitionBy("team").orderBy("date")
+    rows = played.select("team", "date", "result").withColumn("_n", F.row_number().over(by_date))
+    out = None
+    for name, cond in (("longest_win_run", F.col("result") == "W"),
+                       ("longest_unbeaten_run", F.col("result").isin("W", "D"))):
+        hits = rows.where(cond)
+        runs = hits.withColumn(
+            "_island", F.col("_n") - F.row_number().over(Window.partitionBy("team").orderBy("date"))
+        ).groupBy("team", "_island").agg(F.count(F.lit(1)).alias("_len"))
+        best = runs.groupBy("team").agg(F.max("_len").alias(name))
+        out = best if out is None else out.join(best, "team", "full_outer")
+    teams = played.select("team").distinct()
+    return teams.join(out, "team", "left").select(
+        "team",
+        F.coalesce("longest_win_run", F.lit(0)).cast("bigint").alias("longest_win_run"),
+        F.coalesce("longest_unbeaten_run", F.lit(0)).cast("bigint").alias("longest_unbeaten_run"),
+    )

@@ -127,6 +127,19 @@ def team_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.team_season_summary(played(spark, data_dir))
 
 
+def league_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standings of every competition and season from the played rows."""
+    return summaries.league_table(played(spark, data_dir)).select(
+        "comp", "season", "position", "team", "played", "wins", "draws", "losses",
+        "goals_for", "goals_against", "goal_difference", "points",
+    )
+
+
+def result_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team's longest winning and unbeaten runs over its whole history."""
+    return summaries.result_streaks(played(spark, data_dir))
+
+
 def fixtures_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairing.fixtures_from_log(played(spark, data_dir), aliases(spark, data_dir))
 
@@ -333,3 +346,40 @@ SELECT club_a, club_b, count(*) AS matches, count(*) FILTER (WHERE goals_a > goa
        count(*) FILTER (WHERE goals_b > goals_a) AS b_wins, count(*) FILTER (WHERE goals_a = goals_b) AS draws
 FROM fixtures GROUP BY club_a, club_b
 """
+
+LEAGUE_TABLE_SQL = f"""
+WITH {CURRENT_CTE},
+totals AS (
+  SELECT comp, season, team, count(*) AS played,
+         count(*) FILTER (WHERE result = 'W') AS wins, count(*) FILTER (WHERE result = 'D') AS draws,
+         count(*) FILTER (WHERE result = 'L') AS losses,
+         coalesce(sum({num('gf')}), 0.0) AS goals_for, coalesce(sum({num('ga')}), 0.0) AS goals_against
+  FROM played GROUP BY comp, season, team
+)
+SELECT comp, season,
+       CAST(row_number() OVER (PARTITION BY comp, season
+            ORDER BY 3 * wins + draws DESC, goals_for - goals_against DESC, goals_for DESC, team) AS INTEGER)
+         AS position,
+       team, played, wins, draws, losses, goals_for, goals_against, goals_for - goals_against AS goal_difference,
+       CAST(3 * wins + draws AS BIGINT) AS points
+FROM totals
+"""
+
+RESULT_STREAKS_SQL = f"""
+WITH {CURRENT_CTE},
+numbered AS (SELECT team, date, result, row_number() OVER (PARTITION BY team ORDER BY date) AS n FROM played),
+wins AS (
+  SELECT team, count(*) AS len FROM (
+    SELECT team, n - row_number() OVER (PARTITION BY team ORDER BY date) AS island FROM numbered WHERE result = 'W'
+  ) GROUP BY team, island
+),
+unbeaten AS (
+  SELECT team, count(*) AS len FROM (
+    SELECT team, n - row_number() OVER (PARTITION BY team ORDER BY date) AS island
+    FROM numbered WHERE result IN ('W', 'D')
+  ) GROUP BY team, island
+)
+SELECT t.team, coalesce((SELECT max(len) FROM wins w WHERE w.team = t.team), 0) AS longest_win_run,
+       coalesce((SELECT max(len) FROM unbeaten u WHERE u.team = t.team), 0) AS longest_unbeaten_run
+FROM (SELECT DISTINCT team FROM played) t
+"""

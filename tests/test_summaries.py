@@ -43,3 +43,19 @@ def test_upcoming_fixtures_are_scored_and_paired(spark, odd_dir):
     assert 0.0 <= row[0] <= row[1] <= 1.0
     picks = model_jobs.upcoming_consensus_picks(spark, odd_dir).collect()
     assert all(p.predicted_x == 1 and p.predicted_y == 0 for p in picks)
+
+
+def test_result_streaks_and_league_table(spark):
+    import datetime as dt
+
+    from formcast.operators.summaries import league_table, result_streaks
+
+    results = ["W", "W", "D", "W", "W", "W", "L", "D"]
+    rows = [("Alpha", "League", 2022, dt.date(2022, 1, 1) + dt.timedelta(days=7 * i), r, 1.0, 0.0)
+            for i, r in enumerate(results)]
+    rows += [("Beta", "League", 2022, dt.date(2022, 1, 1), "L", 0.0, 1.0)]
+    played = spark.createDataFrame(rows, "team string, comp string, season int, date date, result string, gf double, ga double")
+    streaks = {r.team: (r.longest_win_run, r.longest_unbeaten_run) for r in result_streaks(played).collect()}
+    assert streaks == {"Alpha": (3, 6), "Beta": (0, 0)}
+    table = {r.team: (r.position, r.points) for r in league_table(played).collect()}
+    assert table == {"Alpha": (1, 17), "Beta": (2, 0)}
