@@ -9,6 +9,7 @@ rows gives the same model.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -175,11 +176,15 @@ def prediction_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def walk_forward_backtest(spark: SparkSession, data_dir: str, first_month: str = "2022-01-01") -> DataFrame:
+def walk_forward_backtest(
+    spark: SparkSession, data_dir: str, first_month: str = "2022-01-01", concurrent_fits: int = 4
+) -> DataFrame:
     """Refit the form model month by month and score each month with the model before it.
 
     The modelling rows are checkpointed once; each month is one seeded fit on
-    everything before it.  Only the list of months (one value per calendar
+    everything before it.  Months are independent, so up to
+    ``concurrent_fits`` of them are submitted at once from driver threads and
+    share the cluster.  Only the list of months (one value per calendar
     month) reaches the driver.
     """
     checkpoint_root(spark)
@@ -191,23 +196,23 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, first_month: str =
         r["month"] for r in rows.where(F.col("month") >= F.lit(first_month).cast("date"))
         .select("month").distinct().orderBy("month").collect()
     ]
-    results = []
-    for month in months:
+    partitions = _partitions(spark)
+
+    def one_month(month):
         train = rows.where(F.col("date") < F.lit(month))
         test = rows.where(F.col("month") == F.lit(month))
-        model = forest.fit(train, True, _partitions(spark))
+        model = forest.fit(train, True, partitions)
         preds = forest.predict(model, test).withColumnRenamed("target", "actual")
         stats = metrics.evaluation_summary(preds).crossJoin(train.agg(F.count(F.lit(1)).alias("n_train")))
-        results.append(written(
-            stats.select(F.lit(month).alias("month"), "n_train", "n_test", "predicted_wins", "precision"),
-            f"{out}/month={month}",
-        ))
-    if not results:
+        stats.select(F.lit(month).alias("month"), "n_train", "n_test", "predicted_wins", "precision").write.mode(
+            "overwrite"
+        ).parquet(f"{out}/month={month}")
+
+    if not months:
         return spark.createDataFrame([], "month date, n_train bigint, n_test bigint, predicted_wins bigint, precision double")
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_fits)) as pool:
+        list(pool.map(one_month, months))
+    return spark.read.parquet(out).select("month", "n_train", "n_test", "predicted_wins", "precision")
 
 
 def score_upcoming_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
