@@ -4,14 +4,13 @@ The pipeline learns its own venue and opponent dictionaries from the rows it
 is fitted on (``StringIndexer``, 0-based rank in code-point order) and saves
 them with the forest, so scoring never rebuilds them from the request.
 Values unseen in training share one extra code.  The codes are cast to plain
-integers before assembly, so the forest treats them as ordered numbers (as
-the original analysis did) rather than as categories with a bin limit.
-
-Settings follow the original analysis where MLlib allows: 50 trees, seed 1,
-at least 10 rows to split a node (MLlib's nearest option is at least 5 rows
-in each child), and a feature subset of floor(sqrt(n)) per split.  Depth is
-bounded (10 by default) because MLlib stops at 30 and deep trees cost far
-more time for no gain.
+integers before assembly, so the forest treats them as ordered numbers
+rather than as categories with a bin limit.
+
+Settings: 50 trees, seed 1, at least 10 rows to split a node (MLlib's
+nearest option is at least 5 rows in each child), and a feature subset of
+floor(sqrt(n)) per split.  Depth is bounded (10 by default) because MLlib
+stops at 30 and deep trees cost far more time for no gain.
 """
 
 from __future__ import annotations

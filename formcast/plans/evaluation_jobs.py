@@ -57,7 +57,7 @@ def consensus_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.consensus_precision(consensus_picks(spark, data_dir))
 
 
-# Reference SQL (DuckDB, input tables as views) stating what each job returns.
+# Result SQL (DuckDB, input tables as views) stating what each job returns.
 
 RULE_PREDICTIONS_SQL = f"WITH {RULE_PREDICTIONS_CTE} SELECT team, date, actual, predicted FROM rule_preds"
 

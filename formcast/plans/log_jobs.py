@@ -148,7 +148,7 @@ def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairing.head_to_head(fixtures_from_log(spark, data_dir))
 
 
-# Reference SQL (DuckDB, input tables as views) stating what each job returns.
+# Result SQL (DuckDB, input tables as views) stating what each job returns.
 
 MATCH_LOG_CURRENT_SQL = f"WITH {CURRENT_CTE} SELECT * FROM current_rows"
 

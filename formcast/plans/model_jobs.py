@@ -253,7 +253,7 @@ def batch_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB, input tables as views) for the parts of the model jobs
+# Result SQL (DuckDB, input tables as views) for the parts of the model jobs
 # that the data fixes: the size of the training set and of the model.
 
 BASE_MODEL_TRAIN_SAVE_SQL = f"""

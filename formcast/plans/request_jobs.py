@@ -48,7 +48,7 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.select("request_id", "venue_code", "opp_code", "hour", "day_code")
 
 
-# Reference SQL (DuckDB, input tables as views) stating what each job returns.
+# Result SQL (DuckDB, input tables as views) stating what each job returns.
 
 REJECTED_REQUESTS_SQL = f"WITH {REQUESTS_CTE} SELECT received_at, body, reason FROM req_checked WHERE reason IS NOT NULL"
 

@@ -1,6 +1,6 @@
-"""Building blocks of the reference SQL that states what each job returns.
+"""Building blocks of the result SQL that states what each job returns.
 
-The reference SQL runs on DuckDB over the input tables registered as views
+The result SQL runs on DuckDB over the input tables registered as views
 under their own names; tests compare each job's result with it.  The pieces
 here restate the log's rules (date and hour parsing, current rows, form) in
 SQL, independently of the DataFrame code.

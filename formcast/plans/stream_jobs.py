@@ -72,7 +72,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_stream.read_predictions(spark, out)
 
 
-# Reference SQL (DuckDB, input tables as views): once the whole table has
+# Result SQL (DuckDB, input tables as views): once the whole table has
 # arrived, each maintained table equals the batch result.
 
 STREAM_MATCH_LOG_CURRENT_SQL = MATCH_LOG_CURRENT_SQL

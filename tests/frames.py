@@ -1,4 +1,4 @@
-"""Helpers for tests: run reference SQL on DuckDB and compare result sets."""
+"""Helpers for tests: run result SQL on DuckDB and compare result sets."""
 
 from __future__ import annotations
 
