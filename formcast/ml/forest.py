@@ -36,17 +36,44 @@ MIN_INSTANCES_PER_NODE = 5
 MAX_DEPTH = 10
 MAX_BINS = 32
 # How the trees are grown, not what they are: node ids are cached between
-# levels (checkpointed to the session's checkpoint folder) and more nodes are
-# split per pass over the data.  Both leave the fitted model unchanged.
+# levels (checkpointed to the session's checkpoint folder), and as many nodes
+# are split per pass over the data as the task memory allows.  Neither
+# changes the fitted model.
 CACHE_NODE_IDS = True
-MAX_MEMORY_MB = 1024
+MIN_NODE_MEMORY_MB = 256
+MAX_NODE_MEMORY_MB = 1024
+
+
+def _megabytes(text: str) -> int:
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    text = text.strip().lower().rstrip("b")
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(int(text) / (1024 * 1024))
+
+
+def node_memory_mb(spark) -> int:
+    """Memory per task for split statistics: a share of the executor heap.
+
+    Each running task aggregates statistics for the nodes of one pass, so
+    the budget is the executor's execution memory divided among its cores,
+    halved for headroom, within MLlib's default and 1 GB.
+    """
+    conf = spark.sparkContext.getConf()
+    local = spark.sparkContext.master.startswith("local")
+    heap = _megabytes(conf.get("spark.driver.memory" if local else "spark.executor.memory", "1g"))
+    cores = spark.sparkContext.defaultParallelism if local else int(conf.get("spark.executor.cores", "1"))
+    budget = int(heap * 0.6 / max(1, cores) / 2)
+    return max(MIN_NODE_MEMORY_MB, min(MAX_NODE_MEMORY_MB, budget))
 
 
 def feature_names(with_form: bool) -> list[str]:
     return MODEL_CODES + TIME_FEATURES + (FORM_FEATURES if with_form else [])
 
 
-def forest_pipeline(with_form: bool, max_depth: int = MAX_DEPTH, label: str = "target") -> Pipeline:
+def forest_pipeline(
+    with_form: bool, max_depth: int = MAX_DEPTH, label: str = "target", node_memory: int = MIN_NODE_MEMORY_MB
+) -> Pipeline:
     names = feature_names(with_form)
     indexer = StringIndexer(
         inputCols=["venue", "opponent"], outputCols=["_venue_index", "_opp_index"],
@@ -61,7 +88,7 @@ def forest_pipeline(with_form: bool, max_depth: int = MAX_DEPTH, label: str = "t
         labelCol=label, featuresCol="features", numTrees=NUM_TREES, seed=SEED,
         minInstancesPerNode=MIN_INSTANCES_PER_NODE, maxDepth=max_depth, maxBins=MAX_BINS,
         featureSubsetStrategy=str(max(1, int(math.floor(math.sqrt(len(names)))))),
-        cacheNodeIds=CACHE_NODE_IDS, maxMemoryInMB=MAX_MEMORY_MB,
+        cacheNodeIds=CACHE_NODE_IDS, maxMemoryInMB=node_memory,
     )
     return Pipeline(stages=[indexer, as_numbers, assembler, forest])
 
@@ -72,6 +99,21 @@ def settings_key(with_form: bool, max_depth: int = MAX_DEPTH) -> str:
             f"depth={max_depth},bins={MAX_BINS}")
 
 
+ROWS_PER_PARTITION = 10_000
+MIN_PARTITIONS = 4
+MAX_PARTITIONS = 16_384
+
+
+def layout_partitions(n_rows: int) -> int:
+    """Partitions of the training layout, from the row count alone.
+
+    The forest's bootstrap depends on the layout, so deriving it from the
+    data (not from session settings or cluster size) makes a fit repeat
+    wherever it runs.
+    """
+    return max(MIN_PARTITIONS, min(MAX_PARTITIONS, math.ceil(n_rows / ROWS_PER_PARTITION)))
+
+
 def stable_layout(rows: DataFrame, partitions: int) -> DataFrame:
     """Fix the training rows' partitioning and order, so a seeded fit repeats.
 
@@ -82,8 +124,11 @@ def stable_layout(rows: DataFrame, partitions: int) -> DataFrame:
     return rows.repartition(partitions, "team", "date").sortWithinPartitions("team", "date")
 
 
-def fit(train: DataFrame, with_form: bool, partitions: int = 8, max_depth: int = MAX_DEPTH) -> PipelineModel:
-    return forest_pipeline(with_form, max_depth).fit(stable_layout(train, partitions))
+def fit(train: DataFrame, with_form: bool, max_depth: int = MAX_DEPTH) -> PipelineModel:
+    """Fit on ``train`` laid out by :func:`layout_partitions` (one count of the rows)."""
+    partitions = layout_partitions(train.count())
+    pipeline = forest_pipeline(with_form, max_depth, node_memory=node_memory_mb(train.sparkSession))
+    return pipeline.fit(stable_layout(train, partitions))
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -51,16 +51,12 @@ def model_path(spark: SparkSession, data_dir: str, feature_set: str) -> str:
     return job_folder(spark, "models", f"{feature_set}-{key}")
 
 
-def _partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def train_and_save(spark: SparkSession, data_dir: str, feature_set: str) -> tuple:
     """Fit the ``feature_set`` model on rows before the cutoff and save it."""
     checkpoint_root(spark)
     rows = modelling_rows(played(spark, data_dir), FEATURE_SETS[feature_set])
     train = rows.where(F.col("date") < _cutoff()).checkpoint(eager=True)
-    model = forest.fit(train, FEATURE_SETS[feature_set], _partitions(spark))
+    model = forest.fit(train, FEATURE_SETS[feature_set])
     forest.save(model, model_path(spark, data_dir, feature_set))
     return model, train
 
@@ -196,12 +192,11 @@ def walk_forward_backtest(
         r["month"] for r in rows.where(F.col("month") >= F.lit(first_month).cast("date"))
         .select("month").distinct().orderBy("month").collect()
     ]
-    partitions = _partitions(spark)
 
     def one_month(month):
         train = rows.where(F.col("date") < F.lit(month))
         test = rows.where(F.col("month") == F.lit(month))
-        model = forest.fit(train, True, partitions)
+        model = forest.fit(train, True)
         preds = forest.predict(model, test).withColumnRenamed("target", "actual")
         stats = metrics.evaluation_summary(preds).crossJoin(train.agg(F.count(F.lit(1)).alias("n_train")))
         stats.select(F.lit(month).alias("month"), "n_train", "n_test", "predicted_wins", "precision").write.mode(

@@ -31,7 +31,7 @@ def test_reloaded_model_gives_the_same_probabilities(spark, small_dir, base_fit)
 
 def test_fixed_layout_repeats_the_fit(spark, small_dir, base_fit):
     model, train = base_fit
-    again = forest.fit(train.repartition(3), False, 8)
+    again = forest.fit(train.repartition(3), False)
     test = model_jobs.modelling_rows(played(spark, small_dir), False).where("date >= '2022-01-01'")
     assert _probs(model, test) == _probs(again, test)
 
