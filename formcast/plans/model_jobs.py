@@ -124,11 +124,11 @@ def backtest_evaluation_run(spark: SparkSession, data_dir: str) -> DataFrame:
         preds = written(preds, f"{out}/predictions/feature_set={name}").withColumn("feature_set", F.lit(name))
         confusion = metrics.confusion_matrix(preds).withColumn("feature_set", F.lit(name))
         written(confusion, f"{out}/confusion/feature_set={name}")
-        n_train = train.agg(F.count(F.lit(1)).alias("n_train"))
-        summary = metrics.evaluation_summary(preds).crossJoin(n_train)
+        n_train = train.count()
+        summary = metrics.evaluation_summary(preds)
         reports.append(summary.select(
-            F.lit(name).alias("feature_set"), "n_train", "n_test", "test_win_rate", "predicted_wins",
-            "accuracy", "precision",
+            F.lit(name).alias("feature_set"), F.lit(n_train).cast("bigint").alias("n_train"), "n_test",
+            "test_win_rate", "predicted_wins", "accuracy", "precision",
         ))
     return reports[0].unionByName(reports[1])
 
@@ -198,16 +198,19 @@ def walk_forward_backtest(
         test = rows.where(F.col("month") == F.lit(month))
         model = forest.fit(train, True)
         preds = forest.predict(model, test).withColumnRenamed("target", "actual")
-        stats = metrics.evaluation_summary(preds).crossJoin(train.agg(F.count(F.lit(1)).alias("n_train")))
-        stats.select(F.lit(month).alias("month"), "n_train", "n_test", "predicted_wins", "precision").write.mode(
-            "overwrite"
-        ).parquet(f"{out}/month={month}")
+        n_train = train.count()
+        stats = metrics.evaluation_summary(preds).select(
+            F.lit(month).alias("month"), F.lit(n_train).cast("bigint").alias("n_train"), "n_test",
+            "predicted_wins", "precision",
+        )
+        stats.write.mode("overwrite").parquet(f"{out}/{month:%Y-%m}")
 
     if not months:
         return spark.createDataFrame([], "month date, n_train bigint, n_test bigint, predicted_wins bigint, precision double")
     with ThreadPoolExecutor(max_workers=max(1, concurrent_fits)) as pool:
         list(pool.map(one_month, months))
-    return spark.read.parquet(out).select("month", "n_train", "n_test", "predicted_wins", "precision")
+    results = spark.read.option("recursiveFileLookup", "true").parquet(out)
+    return results.select("month", "n_train", "n_test", "predicted_wins", "precision")
 
 
 def score_upcoming_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
