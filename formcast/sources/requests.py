@@ -85,3 +85,17 @@ def request_retries(parsed: DataFrame) -> DataFrame:
         (F.min("body") == F.max("body")).alias("same_body"),
     )
     return grouped.where(F.col("copies") >= 2)
+
+
+def read_request_files(spark, path: str) -> DataFrame:
+    """Scoring requests from JSON-lines files: one body per line, stamped with the file's time.
+
+    Lines are read as text (so malformed lines survive to be rejected with a
+    reason) and ``received_at`` is the modification time of the file that
+    delivered them, from Spark's file metadata column.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+        F.col("value").alias("body"),
+    )
+    return lines.where(F.length(F.trim(F.col("body"))) > 0)

@@ -97,3 +97,19 @@ def test_read_csv_files_binds_by_header(spark, tmp_path):
     assert rows[0].time == "16:30" and rows[0].gf == 2.0 and rows[0].notes == "late, decisive"
     assert rows[1].gf is None and rows[1].notes is None and rows[1].problem is None
     assert rows[2].problem == "not_a_number" and rows[2].notes is None and rows[2].season == 2022
+
+
+def test_request_files_are_read_line_by_line(spark, tmp_path):
+    # Made-up request file for the test; the third line is deliberately cut off.
+    path = tmp_path / "requests.jsonl"
+    path.write_text(
+        '{"request_id": 1, "venue": "Home", "opponent": "Beta", "time": "15:00", "date": "2023-08-01"}\n'
+        '{"request_id": 2, "venue": "Away", "opponent": "Gamma", "time": "TBD", "date": "2023-08-02"}\n'
+        '{"request_id": 3, "venue": \n'
+    )
+    from formcast.sources.requests import read_request_files
+
+    parsed = parse_requests(read_request_files(spark, str(path)))
+    reasons = sorted((r.request_id or 0, r.reason) for r in parsed.collect())
+    assert reasons == [(0, "invalid_json"), (1, None), (2, "bad_time")]
+    assert parsed.where("received_at is null").count() == 0
