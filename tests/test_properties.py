@@ -69,3 +69,37 @@ def test_match_day_rule_agrees_with_python(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
     got = {r.i: r.d for r in df.select("i", parse_match_date(F.col("v")).alias("d")).collect()}
     assert got == {i: python_match_day(v) for i, v in enumerate(values)}
+
+
+def python_hour(text):
+    if text is None:
+        return None
+    m = re.fullmatch(r"([0-9]+)(:.+)?", text, flags=re.S)
+    if not m:
+        return None
+    value = int(m.group(1))
+    return value if value < 2**31 else None
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.one_of(
+    st.builds(lambda h, rest: f"{h}{rest}", st.integers(0, 30), st.sampled_from(["", ":00", ":", " (21:00)", ":30 (x)", "::"])),
+    st.text(max_size=8),
+), min_size=1, max_size=60))
+def test_hour_rule_agrees_with_python(spark, values):
+    from formcast.functions.scalars import hour_from_time
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    got = {r.i: r.h for r in df.select("i", hour_from_time(F.col("v")).alias("h")).collect()}
+    assert got == {i: python_hour(v) for i, v in enumerate(values)}
+
+
+def test_current_rows_do_not_depend_on_partitioning(spark, odd_dir):
+    from formcast.operators.current import current_rows
+    from formcast.sources.tables import read_table
+    from tests.frames import normalised
+
+    raw = read_table(spark, odd_dir, "match_log")
+    one = normalised([tuple(r) for r in current_rows(raw.repartition(1)).collect()])
+    many = normalised([tuple(r) for r in current_rows(raw.repartition(7, "ingested_at")).collect()])
+    assert one == many
