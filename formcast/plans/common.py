@@ -41,10 +41,15 @@ def input_version(spark: SparkSession, path: str) -> str:
     return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:20]
 
 
+def current_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the current rows of this version of the log are stored."""
+    source = table_path(data_dir, "match_log")
+    return job_folder(spark, "current_rows", input_version(spark, source))
+
+
 def current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current rows of the log in ``data_dir``, resolved once per input version."""
-    source = table_path(data_dir, "match_log")
-    path = job_folder(spark, "current_rows", input_version(spark, source))
+    path = current_path(spark, data_dir)
     try:
         return spark.read.parquet(path)
     except AnalysisException:

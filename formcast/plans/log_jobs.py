@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,9 +10,8 @@ from formcast.operators import pairing, quality, summaries
 from formcast.operators.current import current_rows, unparseable_dates
 from formcast.operators.features import temporal_split as split_rows
 from formcast.operators.features import with_new_team
-from formcast.plans.common import CUTOFF, aliases, current, log, played, table, written
+from formcast.plans.common import CUTOFF, aliases, current, current_path, log, played, table, written
 from formcast.plans.sql_parts import CURRENT_CTE, date_of, hour_of, num
-from formcast.session import run_folder
 from formcast.sources.tables import CURRENT_COLUMNS, MATCH_LOG_COLUMNS
 
 
@@ -22,8 +22,19 @@ def build_current_rows(log_rows: DataFrame, out_dir: str) -> DataFrame:
 
 
 def match_log_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log every analysis starts from: latest version per team and day."""
-    return build_current_rows(log(spark, data_dir), run_folder(spark, "match_log_current"))
+    """The log every analysis starts from: latest version per team and day.
+
+    The current rows are the stored table for this version of the log
+    (built on first use); rows whose date cannot be read are written next
+    to it.
+    """
+    table_rows = current(spark, data_dir)
+    rejected = current_path(spark, data_dir) + "_unparseable_dates"
+    try:
+        spark.read.parquet(rejected)
+    except AnalysisException:
+        written(unparseable_dates(log(spark, data_dir)), rejected)
+    return table_rows
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
