@@ -105,3 +105,22 @@ def merge_versions(log_rows: DataFrame, upload_rows: DataFrame, merged: DataFram
         both = both.unionByName(p)
     order = [F.col("ingested_at"), F.col("source") == F.lit("upload")]
     return latest_per_key(both, ["team", "date"], _VALUE_COLUMNS + ["source"], order)
+
+
+def merge_into_resolved(resolved: DataFrame, upload_rows: DataFrame) -> DataFrame:
+    """Merge upload rows into a table that already holds one row per team and day.
+
+    Only keys present in the uploads can change, so only those are
+    re-resolved: the resolved rows are split by a semi/anti join on the
+    upload keys (a small side that adaptive execution can broadcast), and
+    the untouched rows pass through without an aggregation.  The result
+    equals :func:`merge_versions` of the same inputs.
+    """
+    base = _as_versions(resolved, "log", "ingested_at")
+    updates = _as_versions(upload_rows, "upload", "uploaded_at")
+    keys = updates.select("team", "date").distinct()
+    untouched = base.join(keys, ["team", "date"], "left_anti")
+    touched = base.join(keys, ["team", "date"], "left_semi").unionByName(updates)
+    order = [F.col("ingested_at"), F.col("source") == F.lit("upload")]
+    merged = latest_per_key(touched, ["team", "date"], _VALUE_COLUMNS + ["source"], order)
+    return untouched.select(*merged.columns).unionByName(merged)

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from formcast.operators.current import current_rows, merge_versions
+from formcast.operators.current import current_rows, merge_into_resolved, merge_versions
 from formcast.operators.sequence import dense_sequence
 from formcast.plans.upload_jobs import upsert_log
 from formcast.sources.tables import MATCH_LOG_SCHEMA
@@ -39,6 +39,8 @@ def test_upload_wins_on_equal_stamp_and_rerun_is_unchanged(spark, tmp_path):
     )
     merged = {r.date.day: (r.result, r.source) for r in merge_versions(log, uploads).collect()}
     assert merged == {1: ("W", "upload"), 8: ("D", "log")}
+    fast = {r.date.day: (r.result, r.source) for r in merge_into_resolved(current_rows(log), uploads).collect()}
+    assert fast == merged
     path = str(tmp_path / "merged")
     first = sorted(map(tuple, upsert_log(log, uploads, path).collect()))
     second = sorted(map(tuple, upsert_log(log, uploads, path).collect()))
