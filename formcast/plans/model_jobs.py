@@ -34,13 +34,15 @@ def _cutoff():
 
 
 def modelling_rows(played_rows: DataFrame, with_form: bool) -> DataFrame:
-    """Labelled rows with the model's inputs; with form, only rows that have form."""
-    rows = usable_rows(played_rows).select(
-        "team", "date", "comp", "opponent", "venue", "result", "hour", "day_code", "target"
-    )
-    if with_form:
-        rows = rows.join(form_table(played_rows).select("team", "date", *forest.FORM_FEATURES), ["team", "date"])
-    return rows
+    """Labelled rows with the model's inputs; with form, only rows that have form.
+
+    Form is computed over all played rows and the kick-off filter applied
+    afterwards, which gives the rows present in both the feature and the
+    form tables without joining them.
+    """
+    base = form_table(played_rows) if with_form else played_rows
+    cols = ["team", "date", "comp", "opponent", "venue", "result", "hour", "day_code", "target"]
+    return usable_rows(base).select(*cols, *(forest.FORM_FEATURES if with_form else []))
 
 
 def model_path(spark: SparkSession, data_dir: str, feature_set: str) -> str:
