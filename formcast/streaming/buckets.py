@@ -33,11 +33,9 @@ def replace_buckets(df: DataFrame, path: str) -> None:
 
     ``df`` must not read from ``path`` any more (checkpoint it first).
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        # One task per bucket writes one file per bucket per batch.
-        df.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # One task per bucket writes one file per bucket per batch; the write
+    # option scopes dynamic overwrite to this write alone.
+    (
+        df.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET).parquet(path)
+    )

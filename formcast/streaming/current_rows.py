@@ -41,9 +41,12 @@ class CurrentRowsWriter:
         if not touched:
             return
         stored = read_buckets(spark, self.current_path, touched)
-        merged = fresh if stored is None else fresh.unionByName(stored.select(*fresh.columns))
-        merged = latest_per_key(merged, ["team", "date"], _VALUES + [BUCKET], [F.col("ingested_at")])
-        merged = merged.select(*CURRENT_COLUMNS, BUCKET).checkpoint(eager=True)
+        if stored is None:
+            merged = fresh.select(*CURRENT_COLUMNS, BUCKET)
+        else:
+            both = fresh.unionByName(stored.select(*fresh.columns))
+            merged = latest_per_key(both, ["team", "date"], _VALUES + [BUCKET], [F.col("ingested_at")])
+            merged = merged.select(*CURRENT_COLUMNS, BUCKET).checkpoint(eager=True)
         replace_buckets(merged, self.current_path)
         if self.form_path:
             # One row per team of the touched buckets, with NULL form where a

@@ -84,14 +84,10 @@ class ScoringWriter:
             f"{self.out_dir}/predictions/batch_id={batch_id}"
         )
         answered = answers.select("request_id", BUCKET, F.lit(batch_id).alias("batch_id"))
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            answered.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET, "batch_id").parquet(
-                f"{self.out_dir}/answered"
-            )
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        (
+            answered.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET, "batch_id").parquet(f"{self.out_dir}/answered")
+        )
 
 
 def start_scoring(spark: SparkSession, source: str, schema, model, aliases: DataFrame, out_dir: str,
