@@ -61,3 +61,15 @@ def test_sequence_of_empty_input(spark):
     empty = spark.createDataFrame([], "team string, date date")
     assert dense_sequence(empty, ["team", "date"]).count() == 0
     assert "seq" in dense_sequence(empty.where(F.lit(False)), ["team"]).columns
+
+
+def test_same_day_conflicts_and_revisions(spark):
+    from formcast.operators.quality import revised_rows, same_day_conflicts
+
+    log = _log(spark, [("Alpha", "2022-01-01", None, T0), ("Alpha", "2022-1-1", "W", T1),
+                       ("Alpha", "2022-01-01", "W", T1), ("Beta", "2022-01-01", "L", T0)])
+    other = _log(spark, [("Alpha", "2022-01-01", "W", T1)]).withColumn("opponent", F.lit("Gamma"))
+    conflicts = same_day_conflicts(log.unionByName(other)).collect()
+    assert [(r.team, r.n_opponents) for r in conflicts] == [("Alpha", 2)]
+    revised = revised_rows(log).collect()
+    assert [(r.team, r.n_versions, r.became_played) for r in revised] == [("Alpha", 2, True)]
