@@ -1,8 +1,8 @@
 """Jobs that fit, save, backtest and apply the win classifier.
 
-Fitted pipelines are saved below the checkpoint folder, one per input
-folder and feature set, so scoring jobs load the saved model instead of
-refitting.  Fits are seeded on a fixed data layout, so refitting the same
+Fitted pipelines are saved below the checkpoint folder, one per version of
+the input log, feature set, forest settings and library version, so scoring
+jobs load the saved model instead of refitting.  Fits are seeded on a fixed data layout, so refitting the same
 rows gives the same model.
 """
 
@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import formcast
 from formcast.ml import forest
 from formcast.operators import metrics, pairing
 from formcast.operators.features import usable_rows
@@ -49,7 +50,7 @@ def model_path(spark: SparkSession, data_dir: str, feature_set: str) -> str:
     """Folder of the model fitted on this version of the log with these settings."""
     version = input_version(spark, table_path(data_dir, "match_log"))
     settings = forest.settings_key(FEATURE_SETS[feature_set])
-    key = hashlib.sha1(f"{version}|{settings}".encode()).hexdigest()[:20]
+    key = hashlib.sha1(f"{version}|{settings}|{formcast.__version__}".encode()).hexdigest()[:20]
     return job_folder(spark, "models", f"{feature_set}-{key}")
 
 
