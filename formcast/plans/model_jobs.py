@@ -65,16 +65,18 @@ def train_and_save(spark: SparkSession, data_dir: str, feature_set: str) -> tupl
 
 
 def saved_model(spark: SparkSession, data_dir: str, feature_set: str):
-    """The model saved for this version of the log, fitted and saved first if missing.
+    """The model loaded from its folder for this version of the log (fitted and saved first if missing).
 
     The folder name encodes the input files' version and every setting that
     shapes the fit, and fits are seeded on a fixed layout, so a loaded model
     is the model a fresh fit would produce.
     """
+    path = model_path(spark, data_dir, feature_set)
     try:
-        return forest.load(model_path(spark, data_dir, feature_set))
+        return forest.load(path)
     except Exception:
-        return train_and_save(spark, data_dir, feature_set)[0]
+        train_and_save(spark, data_dir, feature_set)
+        return forest.load(path)
 
 
 def training_rows(spark: SparkSession, data_dir: str, feature_set: str) -> DataFrame:
