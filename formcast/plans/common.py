@@ -22,10 +22,12 @@ CUTOFF = "2022-01-01"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The input table ``name`` stored in ``data_dir``."""
     return read_table(spark, data_dir, name)
 
 
 def log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scraped match log as stored, every row."""
     return table(spark, data_dir, "match_log")
 
 
@@ -62,10 +64,12 @@ def current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def played(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current rows whose result is known."""
     return played_rows(current(spark, data_dir))
 
 
 def aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full club names mapped to the short spellings used for opponents."""
     return table(spark, data_dir, "team_aliases")
 
 

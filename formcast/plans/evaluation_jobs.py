@@ -18,6 +18,7 @@ from formcast.plans.sql_parts import RULE_PREDICTIONS_CTE
 
 
 def rule_predictions_with_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stand-in predictions for form rows from the cutoff on, with each row's opponent."""
     rows = form_table(played(spark, data_dir))
     test = rows.where(F.col("date") >= F.lit(CUTOFF).cast("date"))
     return test.select(
@@ -28,32 +29,39 @@ def rule_predictions_with_details(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def rule_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stand-in win calls: a win when recent goals for exceed recent goals against."""
     return rule_predictions_with_details(spark, data_dir).select("team", "date", "actual", "predicted")
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual against predicted counts for the stand-in predictions, always two rows."""
     return metrics.confusion_matrix(rule_predictions(spark, data_dir))
 
 
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of stand-in predictions equal to the outcome."""
     return metrics.accuracy(rule_predictions(spark, data_dir))
 
 
 def precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of stand-in win calls that were wins (0.0 without win calls)."""
     return metrics.precision(rule_predictions(spark, data_dir))
 
 
 def mirror_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stand-in prediction paired with the other side's prediction for the same match."""
     preds = rule_predictions_with_details(spark, data_dir)
     pairs = pairing.mirror_pairs(preds, aliases(spark, data_dir), ["team", "actual", "predicted"], ["team", "predicted"])
     return pairs.select("date", "team_x", "team_y", "actual_x", "predicted_x", "predicted_y")
 
 
 def consensus_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs where this side is called to win and the other side is not."""
     return pairing.consensus(mirror_pairs(spark, data_dir))
 
 
 def consensus_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of consensus picks, the wins among them, and their share."""
     return metrics.consensus_precision(consensus_picks(spark, data_dir))
 
 

@@ -38,14 +38,17 @@ def match_log_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw log's columns with their types, row count and column count."""
     return quality.table_profile(log(spark, data_dir))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL and NaN counts per column of the raw log."""
     return quality.null_profile(log(spark, data_dir))
 
 
 def result_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current rows per result value, largest first."""
     return summaries.result_counts(current(spark, data_dir))
 
 
@@ -76,65 +79,80 @@ def first_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train or test label of every current row under both cutoff-day rules."""
     return split_rows(current(spark, data_dir), CUTOFF).select("team", "date", "side_inclusive", "side_strict")
 
 
 def unparseable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows whose date, or whose played kick-off time, cannot be read."""
     return quality.unparseable_rows(log(spark, data_dir))
 
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows stored more than once, identical in every column."""
     return quality.duplicate_rows(log(spark, data_dir))
 
 
 def revised_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team-days scraped more than once, and whether they became played."""
     return quality.revised_rows(log(spark, data_dir))
 
 
 def same_day_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team-days recorded against more than one opponent."""
     return quality.same_day_conflicts(log(spark, data_dir))
 
 
 def stat_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Played rows breaking the arithmetic of football statistics, one row per broken rule."""
     return quality.stat_rule_violations(played(spark, data_dir))
 
 
 def audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row-count gaps per team-season and per round against each competition's format."""
     return quality.audit_report(
         current(spark, data_dir), table(spark, data_dir, "competitions"), table(spark, data_dir, "league_rosters")
     )
 
 
 def missing_team_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roster entries with no scraped rows for their team, competition and season."""
     return quality.missing_team_seasons(table(spark, data_dir, "league_rosters"), log(spark, data_dir))
 
 
 def alias_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aliases naming no current team, and teams never seen as an opponent."""
     return quality.alias_gaps(current(spark, data_dir), aliases(spark, data_dir))
 
 
 def alias_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current team with its short spelling."""
     teams = current(spark, data_dir).select("team").distinct()
     return with_new_team(teams, aliases(spark, data_dir)).select("team", "new_team")
 
 
 def mirror_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Played rows whose other side is missing, ambiguous or disagrees."""
     return quality.mirror_consistency(played(spark, data_dir), aliases(spark, data_dir))
 
 
 def approx_distinct_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct clubs per competition and season (HyperLogLog++)."""
     return summaries.approx_distinct_teams(log(spark, data_dir))
 
 
 def approx_stat_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of shots and shot distance per competition."""
     return summaries.approx_stat_quantiles(played(spark, data_dir))
 
 
 def win_rate_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win share per competition and venue (home advantage)."""
     return summaries.win_rate(played(spark, data_dir), ["comp", "venue"], F.col("result") == "W")
 
 
 def team_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Played, won, drawn, lost and goals per team, competition and season."""
     return summaries.team_season_summary(played(spark, data_dir))
 
 
@@ -152,10 +170,12 @@ def result_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fixtures_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per match with both clubs' goals."""
     return pairing.fixtures_from_log(played(spark, data_dir), aliases(spark, data_dir))
 
 
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of clubs' record against each other."""
     return pairing.head_to_head(fixtures_from_log(spark, data_dir))
 
 

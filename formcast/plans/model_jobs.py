@@ -80,6 +80,7 @@ def saved_model(spark: SparkSession, data_dir: str, feature_set: str):
 
 
 def training_rows(spark: SparkSession, data_dir: str, feature_set: str) -> DataFrame:
+    """Rows of ``feature_set`` dated before the cutoff."""
     rows = modelling_rows(played(spark, data_dir), FEATURE_SETS[feature_set])
     return rows.where(F.col("date") < _cutoff())
 
@@ -139,6 +140,7 @@ def backtest_evaluation_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backtest_by_comp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The form model's backtest broken down by competition."""
     preds = test_predictions(spark, data_dir, "form")
     return metrics.evaluation_summary(preds, ["comp"]).select(
         "comp", "n_test", "test_win_rate", "predicted_wins", "precision"
@@ -168,6 +170,7 @@ def consensus_picks_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the form model's calls for the two sides of a match are consistent."""
     pairs = _form_pairs(spark, data_dir)
     return pairs.agg(
         F.count(F.lit(1)).alias("pairs"),
@@ -228,6 +231,7 @@ def score_upcoming_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upcoming_consensus_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unplayed matches where one side is called to win and the other not."""
     rows = upcoming_fixture_features(spark, data_dir).where(F.col("hour").isNotNull())
     scored = forest.predict(saved_model(spark, data_dir, "form"), rows)
     pairs = pairing.mirror_pairs(scored, aliases(spark, data_dir), ["team", "predicted"], ["team", "predicted"])

@@ -13,14 +13,17 @@ from formcast.sources import requests
 
 
 def parsed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request line with its fields and the first reason it cannot be answered."""
     return requests.parse_requests(table(spark, data_dir, "score_requests"))
 
 
 def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request lines that cannot be answered, with their reason."""
     return requests.rejected(parsed_requests(spark, data_dir))
 
 
 def request_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request ids sent on more than one line."""
     return requests.request_retries(parsed_requests(spark, data_dir))
 
 

@@ -72,6 +72,7 @@ def rolling_cte(name: str, source: str, window: int, extra: str = "") -> str:
 
 
 def complete(prefix: str = "") -> str:
+    """SQL condition: every ``<stat>_rolling`` is present."""
     return " AND ".join(f"{prefix}{s}_rolling IS NOT NULL" for s in STATS)
 
 

@@ -33,6 +33,7 @@ def _run(query) -> None:
 
 
 def stream_match_log_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current rows kept up to date from the log read as a stream."""
     out = run_folder(spark, "stream_match_log_current")
     schema = table(spark, data_dir, "match_log").schema
     _run(current_stream.start(spark, stream_source(data_dir, "match_log"), schema, f"{out}/current",
@@ -41,6 +42,7 @@ def stream_match_log_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_latest_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team's latest form kept up to date from the log read as a stream."""
     out = run_folder(spark, "stream_latest_form")
     schema = table(spark, data_dir, "match_log").schema
     _run(current_stream.start(spark, stream_source(data_dir, "match_log"), schema, f"{out}/current",
@@ -49,6 +51,7 @@ def stream_latest_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upload lines parsed as they arrive, bound by their file's header."""
     out = run_folder(spark, "stream_upload_ingest")
     schema = table(spark, data_dir, "csv_uploads").schema
     _run(upload_stream.start(spark, stream_source(data_dir, "csv_uploads"), schema, out, f"{out}/_checkpoint"))
@@ -56,6 +59,7 @@ def stream_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request lines and rejections per hour of arrival, as a running monitor."""
     out = run_folder(spark, "stream_request_counts")
     schema = table(spark, data_dir, "score_requests").schema
     _run(request_stream.start_counts(spark, stream_source(data_dir, "score_requests"), schema,
@@ -64,6 +68,7 @@ def stream_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests scored as they arrive with the saved base model, each answered once."""
     out = run_folder(spark, "stream_score_requests")
     schema = table(spark, data_dir, "score_requests").schema
     model = saved_model(spark, data_dir, "base")
