@@ -20,21 +20,25 @@ def _rolled(stat: str) -> str:
     return f"{stat}_rolling"
 
 
+def _keys(key: str | list[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
 def rolling_mean_prior(
     played: DataFrame,
     stats: list[str] = FORM_STATS,
     window: int = 3,
-    key: str = "team",
+    key: str | list[str] = "team",
     order: str = "date",
 ) -> DataFrame:
-    """Each ``<stat>_rolling``: the mean over the ``window`` previous rows.
+    """Each ``<stat>_rolling``: the mean over the ``window`` previous rows of the same ``key``.
 
     A statistic's mean is NULL unless all ``window`` values are present (NULL
     and NaN count as missing); each statistic is judged on its own.  Every
     input row is returned with the extra columns and ``_complete``, true when
     all statistics have full windows.
     """
-    w = Window.partitionBy(key).orderBy(order).rowsBetween(-window, -1)
+    w = Window.partitionBy(*_keys(key)).orderBy(order).rowsBetween(-window, -1)
     # All window expressions sit in one projection so Spark plans a single
     # Window operator over one exchange and one sort.
     rolled = []
@@ -52,7 +56,7 @@ def form_table(
     played: DataFrame,
     stats: list[str] = FORM_STATS,
     window: int = 3,
-    key: str = "team",
+    key: str | list[str] = "team",
     order: str = "date",
 ) -> DataFrame:
     """Rows whose previous ``window`` matches all have every statistic present.

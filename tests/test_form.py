@@ -79,3 +79,12 @@ def test_form_before_fixture_uses_played_rows_before_its_date(spark):
     got = {r.date: r.gf_rolling for r in form_before(played, fixtures, STATS).collect()}
     # Before Jan 20 three matches have been played (1, 2, 3); before Feb 10 four.
     assert got == {dt.date(2022, 1, 20): 2.0, dt.date(2022, 2, 10): 10 / 3}
+
+
+def test_form_by_venue_keeps_home_and_away_apart(spark):
+    rows = [("Alpha", dt.date(2022, 1, 1) + dt.timedelta(days=i), "Home" if i % 2 == 0 else "Away", float(i))
+            for i in range(10)]
+    df = spark.createDataFrame(rows, "team string, date date, venue string, gf double")
+    got = {(r.date.day, r.venue): r.gf_rolling for r in form_table(df, STATS, 3, key=["team", "venue"]).collect()}
+    # Home matches fall on even offsets 0, 2, 4, 6, 8: the fourth home match sees 0, 2 and 4.
+    assert got == {(7, "Home"): 2.0, (9, "Home"): 4.0, (8, "Away"): 3.0, (10, "Away"): 5.0}
