@@ -140,7 +140,8 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def save(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    """Save the pipeline, encoders included, to a new folder (an existing one is an error)."""
+    model.write().save(path)
 
 
 def load(path: str) -> PipelineModel:

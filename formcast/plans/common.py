@@ -43,6 +43,21 @@ def input_version(spark: SparkSession, path: str) -> str:
     return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:20]
 
 
+def complete_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Numbers of the ``version=N`` folders under ``table_dir`` whose write completed."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return []
+    found = []
+    for status in fs.listStatus(jvm_path):
+        name = status.getPath().getName()
+        success = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if status.isDirectory() and name.startswith("version=") and fs.exists(success):
+            found.append(int(name.split("=", 1)[1]))
+    return sorted(found)
+
+
 def current_path(spark: SparkSession, data_dir: str) -> str:
     """Where the current rows of this version of the log are stored."""
     source = table_path(data_dir, "match_log")
@@ -59,7 +74,7 @@ def current(spark: SparkSession, data_dir: str) -> DataFrame:
     resolved = current_rows(log(spark, data_dir)).select(*CURRENT_COLUMNS)
     # Clustering by team and day lets row-group statistics skip files for
     # team filters and hands later per-team windows nearly sorted input.
-    resolved.sortWithinPartitions("team", "date").write.mode("overwrite").parquet(path)
+    resolved.sortWithinPartitions("team", "date").write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -74,8 +89,12 @@ def aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def written(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as parquet at ``path`` and return the written table."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as a new parquet table at ``path`` and return it.
+
+    The write fails if ``path`` already exists: jobs write into folders they
+    create, and never remove what is already there.
+    """
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -60,7 +60,13 @@ def train_and_save(spark: SparkSession, data_dir: str, feature_set: str) -> tupl
     rows = modelling_rows(played(spark, data_dir), FEATURE_SETS[feature_set])
     train = rows.where(F.col("date") < _cutoff()).checkpoint(eager=True)
     model = forest.fit(train, FEATURE_SETS[feature_set])
-    forest.save(model, model_path(spark, data_dir, feature_set))
+    path = model_path(spark, data_dir, feature_set)
+    try:
+        forest.save(model, path)
+    except Exception:
+        # A model is already saved under this key: the same input version and
+        # settings, hence the same seeded fit.  It is kept as it is.
+        forest.load(path)
     return model, train
 
 
@@ -211,7 +217,7 @@ def walk_forward_backtest(
             F.lit(month).alias("month"), F.lit(n_train).cast("bigint").alias("n_train"), "n_test",
             "predicted_wins", "precision",
         )
-        stats.write.mode("overwrite").parquet(f"{out}/{month:%Y-%m}")
+        stats.write.parquet(f"{out}/{month:%Y-%m}")
 
     if not months:
         return spark.createDataFrame([], "month date, n_train bigint, n_test bigint, predicted_wins bigint, precision double")
@@ -255,7 +261,7 @@ def batch_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     written(requests.rejected(parsed), f"{out}/rejected")
     model = saved_model(spark, data_dir, "base")
     preds = score_requests(parsed, aliases(spark, data_dir), model)
-    preds.write.mode("overwrite").json(f"{out}/predictions")
+    preds.write.json(f"{out}/predictions")
     return spark.read.schema("request_id bigint, prediction int").json(f"{out}/predictions")
 
 

@@ -68,8 +68,8 @@ def read_match_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as a parquet table, replacing what is at ``path``."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as a new parquet table at ``path`` (an existing path is an error)."""
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

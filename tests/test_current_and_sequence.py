@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from formcast.operators.current import current_rows, merge_into_resolved, merge_versions
 from formcast.operators.sequence import dense_sequence
-from formcast.plans.upload_jobs import upsert_log
+from formcast.plans.common import complete_versions
+from formcast.plans.upload_jobs import read_merged_log, upsert_log
 from formcast.sources.tables import MATCH_LOG_SCHEMA
 
 T0 = dt.datetime(2022, 1, 3, 8, 0)
@@ -45,6 +46,8 @@ def test_upload_wins_on_equal_stamp_and_rerun_is_unchanged(spark, tmp_path):
     first = sorted(map(tuple, upsert_log(log, uploads, path).collect()))
     second = sorted(map(tuple, upsert_log(log, uploads, path).collect()))
     assert first == second and len(first) == 2
+    assert sorted(map(tuple, read_merged_log(spark, path).collect())) == first
+    assert complete_versions(spark, path) == [1, 2]
 
 
 def test_dense_sequence_is_gap_free_and_partition_independent(spark):
