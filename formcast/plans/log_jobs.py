@@ -7,18 +7,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formcast.operators import pairing, quality, summaries
-from formcast.operators.current import current_rows, unparseable_dates
+from formcast.operators.current import unparseable_dates
 from formcast.operators.features import temporal_split as split_rows
 from formcast.operators.features import with_new_team
 from formcast.plans.common import CUTOFF, aliases, current, current_path, log, played, table, written
 from formcast.plans.sql_parts import CURRENT_CTE, date_of, hour_of, num
-from formcast.sources.tables import CURRENT_COLUMNS, MATCH_LOG_COLUMNS
-
-
-def build_current_rows(log_rows: DataFrame, out_dir: str) -> DataFrame:
-    """Write current rows to ``out_dir/current`` and unparseable rows to ``out_dir/unparseable_dates``."""
-    written(unparseable_dates(log_rows), f"{out_dir}/unparseable_dates")
-    return written(current_rows(log_rows).select(*CURRENT_COLUMNS), f"{out_dir}/current")
+from formcast.sources.tables import MATCH_LOG_COLUMNS
 
 
 def match_log_current(spark: SparkSession, data_dir: str) -> DataFrame:

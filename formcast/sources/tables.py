@@ -65,11 +65,3 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def read_match_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "match_log")
-
-
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as a new parquet table at ``path`` (an existing path is an error)."""
-    writer = df.write
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
