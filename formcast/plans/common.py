@@ -32,14 +32,22 @@ def log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def input_version(spark: SparkSession, path: str) -> str:
-    """A fingerprint of the files under ``path``: names, sizes and modification times."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    """A fingerprint of the files under ``path``: names, sizes and modification times.
+
+    Uses Hadoop's file system through the JVM gateway; where there is none
+    (a Spark Connect session), falls back to the file names Spark resolves
+    for the path.
+    """
     entries = []
-    files = fs.listFiles(jvm_path, True)
-    while files.hasNext():
-        status = files.next()
-        entries.append(f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}")
+    try:
+        jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        files = fs.listFiles(jvm_path, True)
+        while files.hasNext():
+            status = files.next()
+            entries.append(f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}")
+    except AttributeError:
+        entries = list(spark.read.parquet(path).inputFiles())
     return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:20]
 
 
