@@ -59,3 +59,14 @@ def test_result_streaks_and_league_table(spark):
     assert streaks == {"Alpha": (3, 6), "Beta": (0, 0)}
     table = {r.team: (r.position, r.points) for r in league_table(played).collect()}
     assert table == {"Alpha": (1, 17), "Beta": (2, 0)}
+
+
+def test_team_history_for_a_named_club(spark, small_dir):
+    from formcast.plans.common import current
+
+    team = current(spark, small_dir).orderBy("team").first().team
+    rows = log_jobs.team_history(spark, small_dir, team).orderBy("pos").collect()
+    assert [r.pos for r in rows] == list(range(1, len(rows) + 1))
+    assert [r.date for r in rows] == sorted(r.date for r in rows)
+    assert all(r.team == team for r in rows)
+    assert log_jobs.team_history(spark, small_dir, "No Such Club").count() == 0
