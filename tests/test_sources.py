@@ -113,3 +113,13 @@ def test_request_files_are_read_line_by_line(spark, tmp_path):
     reasons = sorted((r.request_id or 0, r.reason) for r in parsed.collect())
     assert reasons == [(0, "invalid_json"), (1, None), (2, "bad_time")]
     assert parsed.where("received_at is null").count() == 0
+
+
+def test_older_csv_files_without_expected_goals(spark, tmp_path):
+    # Made-up CSV file for the test, in the older layout that lacks xg and xga.
+    path = tmp_path / "old-page.csv"
+    path.write_text(",team,date,gf,ga\n0,Alpha,2020-09-12,1,1\n")
+    from formcast.sources.csv_lines import read_csv_files
+
+    row = read_csv_files(spark, str(path)).first()
+    assert (row.team, row.gf, row.xg, row.xga, row.formation) == ("Alpha", 1.0, None, None, None)
