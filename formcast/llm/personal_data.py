@@ -16,10 +16,9 @@ from collections.abc import Iterable
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from formcast.llm import crf
-from formcast.llm.texts import map_texts
+from formcast.llm.texts import map_texts, replace_texts
 
 KINDS = ("email", "ip", "card", "phone")
 #: Runs of address characters are taken whole, so each is looked at once.
@@ -247,12 +246,13 @@ def find(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", labelled:
 
 
 def masked(docs: DataFrame, text: str = "text", labelled: str = LABELLED) -> DataFrame:
-    """``docs`` with each span in ``text`` replaced by its kind in angle brackets."""
+    """``docs`` with each span in ``text`` replaced by its kind in angle brackets.
+
+    Null texts become empty.
+    """
     model = train(labelled)
 
-    @F.pandas_udf("string")
-    def mask(column):
-        texts = column.fillna("").tolist()
+    def mask(texts: list[str]) -> list[str]:
         out = []
         for text, spans in zip(texts, all_spans(texts, model), strict=True):
             parts, at = [], 0
@@ -261,6 +261,6 @@ def masked(docs: DataFrame, text: str = "text", labelled: str = LABELLED) -> Dat
                     parts += [text[at:start], f"<{KINDS[kind]}>"]
                 at = max(at, end)
             out.append("".join([*parts, text[at:]]))
-        return column.__class__(out)
+        return out
 
-    return docs.withColumn(text, F.when(F.col(text).rlike("[0-9@]"), mask(text)).otherwise(F.col(text)))
+    return replace_texts(docs, lambda: mask, text)

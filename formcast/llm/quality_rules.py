@@ -12,12 +12,11 @@ import re
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formcast.llm.texts import map_texts
+from formcast.llm.texts import map_texts, replace_texts
 from formcast.llm.words import shingles, text_slices, words_of
 
 SYMBOLS = "#*$%&|<>"
@@ -158,10 +157,9 @@ def kept_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     All other columns stay as they are. Null and empty texts do not pass.
     """
 
-    @F.pandas_udf("string")
-    def passing_text(texts: pd.Series) -> pd.Series:
-        columns = _measure(pa.array(texts, pa.string()).fill_null(""), rules)
+    def passing(texts: list[str]) -> list[str | None]:
+        columns = _measure(pa.array(texts, pa.string()), rules)
         rows = zip(columns[0], columns[4], columns[7], columns[8], strict=True)
-        return pd.Series([text if passes(n, repeated, share, rules) else None for n, repeated, share, text in rows], dtype=object)
+        return [text if passes(n, repeated, share, rules) else None for n, repeated, share, text in rows]
 
-    return docs.withColumn("text", passing_text("text")).where("text is not null")
+    return replace_texts(docs, lambda: passing).where("text is not null")
