@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 # A match day is y-M-d (four-digit year, one- or two-digit month and day),
 # optionally followed by one space and a clock time HH:mm:ss.
-DATE_TEXT_PATTERN = r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+DATE_TEXT_PATTERN = r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 
 # A kick-off text has an hour when it is all digits, or digits followed by a
 # colon and at least one more character ("15:00", "20:00 (21:00)", "15").
-HOUR_TEXT_PATTERN = r"(?s)^[0-9]+(:.+)?$"
+HOUR_TEXT_PATTERN = r"(?s)^[0-9]+(:.+)?\z"
 
 
 def _col(c: Column | str) -> Column:

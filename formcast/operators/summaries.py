@@ -62,13 +62,14 @@ def approx_stat_quantiles(played: DataFrame, stats=("sh", "dist"), accuracy: int
     return out.select(*cols)
 
 
-def league_table(played: DataFrame) -> DataFrame:
-    """Standings per competition and season: points (3 a win, 1 a draw) and position.
+def league_table(played: DataFrame, rosters: DataFrame) -> DataFrame:
+    """Standings per division and season: points (3 a win, 1 a draw) and position.
 
-    Position ranks teams by points, goal difference, goals for, then name;
-    the ranking window is partitioned by competition and season, so each
-    partition holds one table's clubs.
+    Position ranks the clubs of one division by points, goal difference, goals
+    for, then name.  Clubs that no roster lists are ranked among themselves,
+    with a null division.
     """
+    divisions = rosters.groupBy("comp", "season", "team").agg(F.min("division").alias("division"))
     gf, ga = missing_to_null("gf"), missing_to_null("ga")
     totals = played.groupBy("comp", "season", "team").agg(
         F.count(F.lit(1)).alias("played"),
@@ -81,7 +82,8 @@ def league_table(played: DataFrame) -> DataFrame:
     totals = totals.withColumn("goal_difference", F.col("goals_for") - F.col("goals_against")).withColumn(
         "points", (3 * F.col("wins") + F.col("draws")).cast("bigint")
     )
-    w = Window.partitionBy("comp", "season").orderBy(
+    totals = totals.join(divisions, ["comp", "season", "team"], "left")
+    w = Window.partitionBy("comp", "season", "division").orderBy(
         F.col("points").desc(), F.col("goal_difference").desc(), F.col("goals_for").desc(), F.col("team")
     )
     return totals.withColumn("position", F.row_number().over(w).cast("int"))

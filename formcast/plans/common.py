@@ -10,8 +10,9 @@ instead of re-resolving every column of the raw log.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
-from pyspark.errors import AnalysisException
+import formcast
 from pyspark.sql import DataFrame, SparkSession
 
 from formcast.operators.current import current_rows, played_rows
@@ -51,34 +52,58 @@ def input_version(spark: SparkSession, path: str) -> str:
     return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:20]
 
 
-def complete_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Numbers of the ``version=N`` folders under ``table_dir`` whose write completed."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(table_dir)
+def folders(spark: SparkSession, parent: str) -> dict[str, bool]:
+    """The folders under ``parent`` by name, and whether the write of each completed."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(parent)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
-        return []
-    found = []
-    for status in fs.listStatus(jvm_path):
-        name = status.getPath().getName()
-        success = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        if status.isDirectory() and name.startswith("version=") and fs.exists(success):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
+        return {}
+    success = lambda path: fs.exists(spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
+    return {s.getPath().getName(): success(s.getPath()) for s in fs.listStatus(jvm_path) if s.isDirectory()}
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Put the marker of a completed write in a folder whose writer sets none."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
+    marker.getFileSystem(spark._jsc.hadoopConfiguration()).create(marker, True).close()
+
+
+def complete_attempt(spark: SparkSession, parent: str) -> str | None:
+    """The first completed folder under ``parent``, where each attempt at a write has its own."""
+    done = sorted(name for name, complete in folders(spark, parent).items() if complete)
+    return f"{parent}/{done[0]}" if done else None
+
+
+def new_attempt(parent: str) -> str:
+    """A new folder under ``parent``, so that an aborted write never stands in the way."""
+    return f"{parent}/{uuid.uuid4().hex}"
+
+
+def complete_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Numbers of the ``version=N`` folders under ``table_dir`` whose write completed."""
+    return sorted(int(n.split("=", 1)[1]) for n, complete in folders(spark, table_dir).items() if complete and n.startswith("version="))
+
+
+def next_version(spark: SparkSession, table_dir: str) -> int:
+    """A version number that no write, complete or not, has used."""
+    return 1 + max((int(n.split("=", 1)[1]) for n in folders(spark, table_dir) if n.startswith("version=")), default=0)
 
 
 def current_path(spark: SparkSession, data_dir: str) -> str:
-    """Where the current rows of this version of the log are stored."""
+    """Where the attempts to store the current rows of this version of the log lie."""
     source = table_path(data_dir, "match_log")
-    return job_folder(spark, "current_rows", input_version(spark, source))
+    return job_folder(spark, "current_rows", f"{input_version(spark, source)}-{formcast.__version__}")
 
 
 def current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current rows of the log in ``data_dir``, resolved once per input version."""
-    path = current_path(spark, data_dir)
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        pass
+    """Current rows of the log in ``data_dir``, resolved once per input version.
+
+    Only a completed write is ever read; jobs that start meanwhile write their own.
+    """
+    attempts = current_path(spark, data_dir)
+    if stored := complete_attempt(spark, attempts):
+        return spark.read.parquet(stored)
+    path = new_attempt(attempts)
     resolved = current_rows(log(spark, data_dir)).select(*CURRENT_COLUMNS)
     # Clustering by team and day lets row-group statistics skip files for
     # team filters and hands later per-team windows nearly sorted input.

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +9,7 @@ from formcast.operators import pairing, quality, summaries
 from formcast.operators.current import unparseable_dates
 from formcast.operators.features import temporal_split as split_rows
 from formcast.operators.features import with_new_team
-from formcast.plans.common import CUTOFF, aliases, current, current_path, log, played, table, written
+from formcast.plans.common import CUTOFF, aliases, complete_attempt, current, current_path, log, new_attempt, played, table, written
 from formcast.plans.sql_parts import CURRENT_CTE, date_of, hour_of, num
 from formcast.sources.tables import MATCH_LOG_COLUMNS
 
@@ -24,10 +23,8 @@ def match_log_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     table_rows = current(spark, data_dir)
     rejected = current_path(spark, data_dir) + "_unparseable_dates"
-    try:
-        spark.read.parquet(rejected)
-    except AnalysisException:
-        written(unparseable_dates(log(spark, data_dir)), rejected)
+    if not complete_attempt(spark, rejected):
+        written(unparseable_dates(log(spark, data_dir)), new_attempt(rejected))
     return table_rows
 
 
@@ -151,9 +148,9 @@ def team_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def league_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standings of every competition and season from the played rows."""
-    return summaries.league_table(played(spark, data_dir)).select(
-        "comp", "season", "position", "team", "played", "wins", "draws", "losses",
+    """Standings of every division and season from the played rows."""
+    return summaries.league_table(played(spark, data_dir), table(spark, data_dir, "league_rosters")).select(
+        "comp", "season", "division", "position", "team", "played", "wins", "draws", "losses",
         "goals_for", "goals_against", "goal_difference", "points",
     )
 
@@ -380,14 +377,15 @@ totals AS (
          count(*) FILTER (WHERE result = 'L') AS losses,
          coalesce(sum({num('gf')}), 0.0) AS goals_for, coalesce(sum({num('ga')}), 0.0) AS goals_against
   FROM played GROUP BY comp, season, team
-)
-SELECT comp, season,
-       CAST(row_number() OVER (PARTITION BY comp, season
+),
+divisions AS (SELECT comp, season, team, min(division) AS division FROM league_rosters GROUP BY comp, season, team)
+SELECT comp, season, division,
+       CAST(row_number() OVER (PARTITION BY comp, season, division
             ORDER BY 3 * wins + draws DESC, goals_for - goals_against DESC, goals_for DESC, team) AS INTEGER)
          AS position,
        team, played, wins, draws, losses, goals_for, goals_against, goals_for - goals_against AS goal_difference,
        CAST(3 * wins + draws AS BIGINT) AS points
-FROM totals
+FROM totals LEFT JOIN divisions USING (comp, season, team)
 """
 
 RESULT_STREAKS_SQL = f"""

@@ -19,7 +19,7 @@ from formcast.ml import forest
 from formcast.operators import metrics, pairing
 from formcast.operators.features import usable_rows
 from formcast.operators.form import form_table
-from formcast.plans.common import CUTOFF, aliases, input_version, played, written
+from formcast.plans.common import CUTOFF, aliases, complete_attempt, input_version, mark_complete, new_attempt, played, written
 from formcast.plans.feature_jobs import upcoming_fixture_features
 from formcast.plans.request_jobs import parsed_requests, request_inputs
 from formcast.plans.sql_parts import CURRENT_CTE, FORM_CTE, USABLE_CTE
@@ -60,13 +60,9 @@ def train_and_save(spark: SparkSession, data_dir: str, feature_set: str) -> tupl
     rows = modelling_rows(played(spark, data_dir), FEATURE_SETS[feature_set])
     train = rows.where(F.col("date") < _cutoff()).checkpoint(eager=True)
     model = forest.fit(train, FEATURE_SETS[feature_set])
-    path = model_path(spark, data_dir, feature_set)
-    try:
-        forest.save(model, path)
-    except Exception:
-        # A model is already saved under this key: the same input version and
-        # settings, hence the same seeded fit.  It is kept as it is.
-        forest.load(path)
+    path = new_attempt(model_path(spark, data_dir, feature_set))
+    forest.save(model, path)
+    mark_complete(spark, path)
     return model, train
 
 
@@ -77,12 +73,10 @@ def saved_model(spark: SparkSession, data_dir: str, feature_set: str):
     shapes the fit, and fits are seeded on a fixed layout, so a loaded model
     is the model a fresh fit would produce.
     """
-    path = model_path(spark, data_dir, feature_set)
-    try:
-        return forest.load(path)
-    except Exception:
+    attempts = model_path(spark, data_dir, feature_set)
+    if not complete_attempt(spark, attempts):
         train_and_save(spark, data_dir, feature_set)
-        return forest.load(path)
+    return forest.load(complete_attempt(spark, attempts))
 
 
 def training_rows(spark: SparkSession, data_dir: str, feature_set: str) -> DataFrame:
@@ -120,16 +114,14 @@ def test_predictions(spark: SparkSession, data_dir: str, feature_set: str, model
 def backtest_evaluation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each feature set before the cutoff, predict the rest, report the scores.
 
-    The fit of each feature set is the saved one when it exists for this
-    version of the log (it is the same seeded fit), else it is fitted and
-    saved here.  Per-row predictions and confusion counts are written next
+    Each run fits its own forests.  Per-row predictions and confusion counts are written next
     to the report.
     """
     out = run_folder(spark, "backtest_evaluation_run")
     reports = []
     for name in FEATURE_SETS:
-        model = saved_model(spark, data_dir, name)
-        train = training_rows(spark, data_dir, name)
+        train = training_rows(spark, data_dir, name).checkpoint()
+        model = forest.fit(train, FEATURE_SETS[name])
         preds = test_predictions(spark, data_dir, name, model).select(
             F.lit(name).alias("feature_set"), "team", "date", "comp", "actual", "predicted", "probability_win"
         )

@@ -29,12 +29,15 @@ def parse_requests(raw: DataFrame, body: str = "body") -> DataFrame:
     text field absent, NULL or not text), ``bad_date`` and ``bad_time``.
     """
     text = F.col(body)
-    v = F.try_parse_json(text)
-    trimmed = F.trim(text)
+    # The parser stops after the first value of a text. Inside a list and as a
+    # member of an object, anything that follows the value becomes an error or
+    # a second element.
+    in_list = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    v = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))), "$.v", "variant")
     is_object = (
         F.coalesce(F.startswith(F.schema_of_variant(v), F.lit("OBJECT")), F.lit(False))
-        & F.startswith(trimmed, F.lit("{"))
-        & F.endswith(trimmed, F.lit("}"))
+        & in_list.isNotNull()
+        & F.try_variant_get(in_list, "$[1]", "variant").isNull()
     )
     parsed = raw.withColumn("_v", F.when(is_object, v)).withColumn("_is_object", is_object)
     id_is_integer = F.coalesce(_field_type(F.col("_v"), "request_id") == "BIGINT", F.lit(False))

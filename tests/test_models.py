@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from formcast.ml import forest
 from formcast.plans import model_jobs
-from formcast.plans.common import aliases, played
+from formcast.plans.common import aliases, complete_attempt, played
 from formcast.plans.request_jobs import request_inputs
 
 
@@ -23,7 +23,7 @@ def _probs(model, rows):
 
 def test_reloaded_model_gives_the_same_probabilities(spark, small_dir, base_fit):
     model, train = base_fit
-    reloaded = forest.load(model_jobs.model_path(spark, small_dir, "base"))
+    reloaded = forest.load(complete_attempt(spark, model_jobs.model_path(spark, small_dir, "base")))
     test = model_jobs.modelling_rows(played(spark, small_dir), False).where("date >= '2022-01-01'")
     assert _probs(model, test) == _probs(reloaded, test)
     assert forest.num_trees(reloaded) == 50 and forest.num_features(reloaded) == 4

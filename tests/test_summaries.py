@@ -57,8 +57,13 @@ def test_result_streaks_and_league_table(spark):
     played = spark.createDataFrame(rows, "team string, comp string, season int, date date, result string, gf double, ga double")
     streaks = {r.team: (r.longest_win_run, r.longest_unbeaten_run) for r in result_streaks(played).collect()}
     assert streaks == {"Alpha": (3, 6), "Beta": (0, 0)}
-    table = {r.team: (r.position, r.points) for r in league_table(played).collect()}
-    assert table == {"Alpha": (1, 17), "Beta": (2, 0)}
+    def standings(*divisions):
+        rosters = spark.createDataFrame([("League", 2022, d, t) for t, d in divisions], "comp string, season int, division int, team string")
+        return {r.team: (r.division, r.position, r.points) for r in league_table(played, rosters).collect()}
+
+    assert standings(("Alpha", 1), ("Beta", 1)) == {"Alpha": (1, 1, 17), "Beta": (1, 2, 0)}
+    assert standings(("Alpha", 1), ("Beta", 2)) == {"Alpha": (1, 1, 17), "Beta": (2, 1, 0)}
+    assert standings(("Alpha", 1)) == {"Alpha": (1, 1, 17), "Beta": (None, 1, 0)}
 
 
 def test_team_history_for_a_named_club(spark, small_dir):
