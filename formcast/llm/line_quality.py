@@ -116,10 +116,10 @@ def fit(texts: list[str], labels: list[int], rounds: int = 2) -> crf.Chain:
     return model
 
 
-def train(labelled: DataFrame, rows_per_label: int = 1500) -> crf.Chain:
-    """A model from up to ``rows_per_label`` texts of each label (columns ``doc_id``, ``text``, ``label``)."""
-    texts, labels = labelled_sample(labelled, rows_per_label)
-    return fit(texts or [""], labels or [BAD])
+def train(docs: DataFrame, labels: DataFrame, rows_per_label: int = 1500) -> crf.Chain:
+    """A model from up to ``rows_per_label`` texts of ``docs`` with each label in ``labels``."""
+    texts, known = labelled_sample(docs, labels, rows_per_label)
+    return fit(texts or [""], known or [BAD])
 
 
 def score(docs: DataFrame, model: crf.Chain, text: str = "text", doc_id: str = "doc_id") -> DataFrame:

@@ -83,10 +83,10 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def labelled_documents(spark: SparkSession, data_dir: str, label: str, parts: int, held_out: int) -> DataFrame:
-    """Texts with a label, without those whose id's checksum falls to the held-out part."""
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", F.col(label).alias("label")).where("label is not null")
-    return documents(spark, data_dir).select("doc_id", "text").join(labels.where(~in_part(parts, held_out)), "doc_id")
+def labels_outside(spark: SparkSession, data_dir: str, label: str, parts: int, held_out: int) -> DataFrame:
+    """``doc_id`` and ``label``, without documents whose id's checksum falls to the held-out part."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", F.col(label).alias("label"))
+    return labels.where("label is not null").where(~in_part(parts, held_out))
 
 
 def in_part(parts: int, part: int) -> Column:
@@ -99,14 +99,16 @@ def scored(scores: DataFrame, parts: int, held_out: int) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, learned from two thirds of the labelled ones."""
-    model = toxicity.train(labelled_documents(spark, data_dir, "toxic", 3, 1))
-    return scored(toxicity.score(documents(spark, data_dir), model), 3, 1)
+    docs = documents(spark, data_dir)
+    model = toxicity.train(docs, labels_outside(spark, data_dir, "toxic", 3, 1))
+    return scored(toxicity.score(docs, model), 3, 1)
 
 
 def line_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is of good quality, learned from three quarters of the labelled ones."""
-    model = lines.train(labelled_documents(spark, data_dir, "quality", 4, 2))
-    return scored(lines.score(documents(spark, data_dir), model), 4, 2)
+    docs = documents(spark, data_dir)
+    model = lines.train(docs, labels_outside(spark, data_dir, "quality", 4, 2))
+    return scored(lines.score(docs, model), 4, 2)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,9 +131,9 @@ def fit(texts: list[str], labels: list[int], vocabulary_size: int = 1500, sparsi
     return Model(vocabulary[used], weights[used], float(intercept))
 
 
-def train(labelled: DataFrame, rows_per_label: int = 2000) -> Model:
-    """A model from up to ``rows_per_label`` texts of each label (columns ``doc_id``, ``text``, ``label``)."""
-    return fit(*labelled_sample(labelled, rows_per_label))
+def train(docs: DataFrame, labels: DataFrame, rows_per_label: int = 2000) -> Model:
+    """A model from up to ``rows_per_label`` texts of ``docs`` with each label in ``labels``."""
+    return fit(*labelled_sample(docs, labels, rows_per_label))
 
 
 def score(docs: DataFrame, model: Model, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
