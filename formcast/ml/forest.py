@@ -24,6 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formcast.session import checkpoint_root
 from formcast.sources.tables import FORM_STATS
 
 TIME_FEATURES = ["hour", "day_code"]
@@ -35,36 +36,11 @@ SEED = 1
 MIN_INSTANCES_PER_NODE = 5
 MAX_DEPTH = 10
 MAX_BINS = 32
-# How the trees are grown, not what they are: node ids are cached between
-# levels (checkpointed to the session's checkpoint folder), and as many nodes
-# are split per pass over the data as the task memory allows.  Neither
-# changes the fitted model.
+# Node ids are cached between levels, in the session's checkpoint folder.
 CACHE_NODE_IDS = True
-MIN_NODE_MEMORY_MB = 256
-MAX_NODE_MEMORY_MB = 1024
-
-
-def _megabytes(text: str) -> int:
-    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-    text = text.strip().lower().rstrip("b")
-    if text and text[-1] in units:
-        return int(float(text[:-1]) * units[text[-1]])
-    return int(int(text) / (1024 * 1024))
-
-
-def node_memory_mb(spark) -> int:
-    """Memory per task for split statistics: a share of the executor heap.
-
-    Each running task aggregates statistics for the nodes of one pass, so
-    the budget is the executor's execution memory divided among its cores,
-    halved for headroom, within MLlib's default and 1 GB.
-    """
-    conf = spark.sparkContext.getConf()
-    local = spark.sparkContext.master.startswith("local")
-    heap = _megabytes(conf.get("spark.driver.memory" if local else "spark.executor.memory", "1g"))
-    cores = spark.sparkContext.defaultParallelism if local else int(conf.get("spark.executor.cores", "1"))
-    budget = int(heap * 0.6 / max(1, cores) / 2)
-    return max(MIN_NODE_MEMORY_MB, min(MAX_NODE_MEMORY_MB, budget))
+# Memory for the split statistics of one pass. It decides which nodes are split
+# together, and with that the features drawn for each, so it is part of the model.
+NODE_MEMORY_MB = 256
 
 
 def feature_names(with_form: bool) -> list[str]:
@@ -72,9 +48,8 @@ def feature_names(with_form: bool) -> list[str]:
 
 
 def forest_pipeline(
-    with_form: bool, max_depth: int = MAX_DEPTH, label: str = "target", node_memory: int = MIN_NODE_MEMORY_MB
+    names: list[str], max_depth: int = MAX_DEPTH, label: str = "target"
 ) -> Pipeline:
-    names = feature_names(with_form)
     indexer = StringIndexer(
         inputCols=["venue", "opponent"], outputCols=["_venue_index", "_opp_index"],
         stringOrderType="alphabetAsc", handleInvalid="keep",
@@ -88,7 +63,7 @@ def forest_pipeline(
         labelCol=label, featuresCol="features", numTrees=NUM_TREES, seed=SEED,
         minInstancesPerNode=MIN_INSTANCES_PER_NODE, maxDepth=max_depth, maxBins=MAX_BINS,
         featureSubsetStrategy=str(max(1, int(math.floor(math.sqrt(len(names)))))),
-        cacheNodeIds=CACHE_NODE_IDS, maxMemoryInMB=node_memory,
+        cacheNodeIds=CACHE_NODE_IDS, maxMemoryInMB=NODE_MEMORY_MB,
     )
     return Pipeline(stages=[indexer, as_numbers, assembler, forest])
 
@@ -96,12 +71,11 @@ def forest_pipeline(
 def settings_key(with_form: bool, max_depth: int = MAX_DEPTH) -> str:
     """A text naming every setting that shapes the fitted model."""
     return (f"form={with_form},trees={NUM_TREES},seed={SEED},min={MIN_INSTANCES_PER_NODE},"
-            f"depth={max_depth},bins={MAX_BINS}")
+            f"depth={max_depth},bins={MAX_BINS},memory={NODE_MEMORY_MB}")
 
 
 ROWS_PER_PARTITION = 10_000
 MIN_PARTITIONS = 4
-MAX_PARTITIONS = 16_384
 
 
 def layout_partitions(n_rows: int) -> int:
@@ -111,7 +85,7 @@ def layout_partitions(n_rows: int) -> int:
     data (not from session settings or cluster size) makes a fit repeat
     wherever it runs.
     """
-    return max(MIN_PARTITIONS, min(MAX_PARTITIONS, math.ceil(n_rows / ROWS_PER_PARTITION)))
+    return max(MIN_PARTITIONS, math.ceil(n_rows / ROWS_PER_PARTITION))
 
 
 def stable_layout(rows: DataFrame, partitions: int) -> DataFrame:
@@ -124,11 +98,15 @@ def stable_layout(rows: DataFrame, partitions: int) -> DataFrame:
     return rows.repartition(partitions, "team", "date").sortWithinPartitions("team", "date")
 
 
-def fit(train: DataFrame, with_form: bool, max_depth: int = MAX_DEPTH) -> PipelineModel:
-    """Fit on ``train`` laid out by :func:`layout_partitions` (one count of the rows)."""
-    partitions = layout_partitions(train.count())
-    pipeline = forest_pipeline(with_form, max_depth, node_memory=node_memory_mb(train.sparkSession))
-    return pipeline.fit(stable_layout(train, partitions))
+def fit(train: DataFrame, with_form: bool, max_depth: int = MAX_DEPTH, names: list[str] | None = None) -> PipelineModel:
+    """Fit on ``train`` laid out by :func:`layout_partitions` (one count of the rows).
+
+    The laid-out rows are stored once, so no pass over them repeats the
+    shuffle. ``names`` picks other features than those of the two standard sets.
+    """
+    checkpoint_root(train.sparkSession)
+    laid_out = stable_layout(train, layout_partitions(train.count())).checkpoint()
+    return forest_pipeline(names or feature_names(with_form), max_depth).fit(laid_out)
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:

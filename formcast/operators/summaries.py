@@ -36,6 +36,17 @@ def result_counts(current: DataFrame) -> DataFrame:
     )
 
 
+def value_counts(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """``column_name``, ``value``, ``count``: rows per value of each column, nulls left out.
+
+    Columns come in the order given; within each, the largest count comes
+    first, ties by value.
+    """
+    pairs = F.array(*(F.struct(F.lit(i).alias("place"), F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for i, c in enumerate(columns)))
+    counted = rows.select(F.inline(pairs)).where("value is not null").groupBy("place", "column_name", "value").count()
+    return counted.orderBy("place", F.col("count").desc(), "value").drop("place")
+
+
 def approx_distinct_teams(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct clubs per competition and season."""
     return log.groupBy("comp", "season").agg(

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from formcast.functions.scalars import win_label
 from formcast.operators import metrics, pairing
 from formcast.operators.form import form_table
-from formcast.plans.common import CUTOFF, aliases, played
+from formcast.plans.common import CUTOFF, aliases, played, written
 from formcast.plans.sql_parts import RULE_PREDICTIONS_CTE
+from formcast.session import run_folder
 
 
 def rule_predictions_with_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,8 @@ def precision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mirror_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stand-in prediction paired with the other side's prediction for the same match."""
-    preds = rule_predictions_with_details(spark, data_dir)
+    # Stored first, so that the form window runs once for both sides.
+    preds = written(rule_predictions_with_details(spark, data_dir), run_folder(spark, "mirror_pairs"))
     pairs = pairing.mirror_pairs(preds, aliases(spark, data_dir), ["team", "actual", "predicted"], ["team", "predicted"])
     return pairs.select("date", "team_x", "team_y", "actual_x", "predicted_x", "predicted_y")
 

@@ -43,6 +43,11 @@ def result_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.result_counts(current(spark, data_dir))
 
 
+def team_round_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current rows per team, then per round: the first look at whether a delivery is complete."""
+    return summaries.value_counts(current(spark, data_dir), ["team", "round"])
+
+
 def team_history(spark: SparkSession, data_dir: str, team: str | None = None) -> DataFrame:
     """One team's current rows in date order, ``pos`` counting from 1.
 
@@ -197,6 +202,14 @@ SELECT result, count(*) AS count FROM current_rows WHERE result IS NOT NULL
 GROUP BY result ORDER BY count DESC, result
 """
 
+TEAM_ROUND_COUNTS_SQL = f"""
+WITH {CURRENT_CTE}
+SELECT 'team' AS column_name, team AS value, count(*) AS count FROM current_rows WHERE team IS NOT NULL GROUP BY team
+UNION ALL
+SELECT 'round', round, count(*) FROM current_rows WHERE round IS NOT NULL GROUP BY round
+ORDER BY column_name DESC, count DESC, value
+"""
+
 TEAM_HISTORY_SQL = f"""
 WITH {CURRENT_CTE},
 shortest AS (SELECT team FROM current_rows GROUP BY team ORDER BY count(*), team LIMIT 1)

@@ -145,21 +145,23 @@ def backtest_by_comp(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _form_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    preds = test_predictions(spark, data_dir, "form")
-    return pairing.mirror_pairs(
-        preds, aliases(spark, data_dir), ["team", "opponent", "actual", "predicted"], ["team", "predicted"]
+def _form_pairs(preds: DataFrame, alias_table: DataFrame) -> DataFrame:
+    return pairing.mirror_pairs(preds, alias_table, ["team", "opponent", "actual", "predicted"], ["team", "predicted"])
+
+
+def _stored_predictions(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """The form model's test predictions, scored once and written, so both sides of a match read them."""
+    details = test_predictions(spark, data_dir, "form").select(
+        "team", "date", "opponent", "result", "actual", "predicted", "probability_win"
     )
+    return written(details, f"{out}/predictions")
 
 
 def consensus_picks_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole analysis: form model, paired sides, and picks both sides agree on."""
     out = run_folder(spark, "consensus_picks_run")
-    details = test_predictions(spark, data_dir, "form").select(
-        "team", "date", "opponent", "result", "actual", "predicted", "probability_win"
-    )
-    written(details, f"{out}/predictions")
-    picks = pairing.consensus(_form_pairs(spark, data_dir)).select(
+    preds = _stored_predictions(spark, data_dir, out)
+    picks = pairing.consensus(_form_pairs(preds, aliases(spark, data_dir))).select(
         "date", "team_x", "opponent_x", "team_y", "actual_x", "predicted_x", "predicted_y"
     )
     picks = written(picks, f"{out}/picks")
@@ -169,7 +171,8 @@ def consensus_picks_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the form model's calls for the two sides of a match are consistent."""
-    pairs = _form_pairs(spark, data_dir)
+    preds = _stored_predictions(spark, data_dir, run_folder(spark, "prediction_agreement"))
+    pairs = _form_pairs(preds, aliases(spark, data_dir))
     return pairs.agg(
         F.count(F.lit(1)).alias("pairs"),
         F.count_if((F.col("predicted_x") == 1) & (F.col("predicted_y") == 1)).alias("both_win"),
@@ -178,6 +181,51 @@ def prediction_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def backtest(played_rows: DataFrame, predictors: list[str], cutoff: str, include_cutoff_day: bool) -> DataFrame:
+    """Fit on matches before ``cutoff``, predict the later ones, and report the scores in one row.
+
+    ``predictors`` are any of ``venue``, ``opponent``, ``hour``, ``day_code``
+    and the ``<stat>_rolling`` columns. With one of the latter, only rows that
+    have form take part. Without training rows there is no model, and no row
+    is predicted to be a win.
+    """
+    codes = dict(zip(("venue", "opponent"), forest.MODEL_CODES, strict=True))
+    known = [*codes, *forest.TIME_FEATURES, *forest.FORM_FEATURES]
+    if not predictors or set(predictors) - set(known):
+        raise ValueError(f"predictors must be some of {known}, not {predictors}")
+    day = F.lit(cutoff).cast("date")
+    with_form = any(p in forest.FORM_FEATURES for p in predictors)
+    rows = modelling_rows(played_rows, with_form)
+    train = rows.where(F.col("date") < day).checkpoint()
+    test = rows.where(F.col("date") >= day if include_cutoff_day else F.col("date") > day)
+    n_train = train.count()
+    if n_train:
+        model = forest.fit(train, with_form, names=[codes.get(p, p) for p in predictors])
+        preds = forest.predict(model, test).withColumnRenamed("target", "actual")
+    else:
+        preds = test.withColumnRenamed("target", "actual").withColumn("predicted", F.lit(0))
+    return metrics.evaluation_summary(preds).select(
+        F.lit(n_train).cast("bigint").alias("n_train"), "n_test", "test_win_rate", "predicted_wins", "accuracy", "precision"
+    )
+
+
+def backtest_chosen_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four backtests that differ in predictors, cutoff and whether the cutoff day is tested."""
+    checkpoint_root(spark)
+    base = ["venue", "opponent", *forest.TIME_FEATURES]
+    settings = {
+        "base_strict": (base, CUTOFF, False),
+        "form_strict": (base + forest.FORM_FEATURES, CUTOFF, False),
+        "form_only": (forest.FORM_FEATURES, CUTOFF, True),
+        "later_cutoff": (base + forest.FORM_FEATURES, "2022-03-01", True),
+    }
+    out = run_folder(spark, "backtest_chosen_inputs")
+    rows = played(spark, data_dir)
+    for name, setting in settings.items():
+        backtest(rows, *setting).select(F.lit(name).alias("setting"), "*").write.mode("append").parquet(out)
+    return spark.read.parquet(out)
+
+
 def walk_forward_backtest(
     spark: SparkSession, data_dir: str, first_month: str = "2022-01-01", concurrent_fits: int = 4
 ) -> DataFrame:
@@ -232,6 +280,8 @@ def upcoming_consensus_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unplayed matches where one side is called to win and the other not."""
     rows = upcoming_fixture_features(spark, data_dir).where(F.col("hour").isNotNull())
     scored = forest.predict(saved_model(spark, data_dir, "form"), rows)
+    scored = scored.select("team", "date", "opponent", "predicted")
+    scored = written(scored, f"{run_folder(spark, 'upcoming_consensus_picks')}/predictions")
     pairs = pairing.mirror_pairs(scored, aliases(spark, data_dir), ["team", "predicted"], ["team", "predicted"])
     return pairing.consensus(pairs).select("date", "team_x", "team_y", "predicted_x", "predicted_y")
 
