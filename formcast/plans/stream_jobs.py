@@ -46,8 +46,8 @@ def stream_latest_form(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "stream_latest_form")
     schema = table(spark, data_dir, "match_log").schema
     _run(current_stream.start(spark, stream_source(data_dir, "match_log"), schema, f"{out}/current",
-                              f"{out}/_checkpoint", form_path=f"{out}/latest_form"))
-    return current_stream.read_form(spark, f"{out}/latest_form")
+                              f"{out}/_checkpoint"))
+    return current_stream.read_form(spark, f"{out}/current")
 
 
 def stream_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,7 @@
 """Structured Streaming jobs that keep tables current as rows arrive.
 
-Stateful tables are maintained with ``foreachBatch``: every micro-batch is
-merged into hash-bucketed parquet tables by rewriting only the buckets it
-touches (dynamic partition overwrite).  The merges are idempotent (latest
-version wins, recomputed from everything stored), so when a batch is
-replayed after a failure, the checkpointed offsets plus the idempotent
-write give exactly-once results.
+Every micro-batch is written with ``foreachBatch`` to folders that it alone
+owns. A replay after a failure rewrites those folders, and readers resolve
+versions by rules that do not depend on the order of arrival, so each row
+counts exactly once.
 """

@@ -1,9 +1,8 @@
-"""Hash-bucketed parquet tables updated one set of buckets at a time."""
+"""Bucket numbers for tables partitioned by the hash of a key, and folders that batches own."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKET = "bucket"
@@ -19,23 +18,10 @@ def touched_buckets(batch: DataFrame) -> list[int]:
     return [r[BUCKET] for r in batch.select(BUCKET).distinct().collect()]
 
 
-def read_buckets(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame | None:
-    """Rows of the given buckets of the table at ``path`` (partition-pruned), or None."""
-    try:
-        table = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    return table.where(F.col(BUCKET).isin(buckets))
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a micro-batch to its own folder of the table at ``path``.
 
-
-def replace_buckets(df: DataFrame, path: str) -> None:
-    """Overwrite exactly the buckets present in ``df``; other buckets stay as they are.
-
-    ``df`` must not read from ``path`` any more (checkpoint it first).
+    A replayed batch rewrites its own folder only, so a write that stops
+    halfway never touches what earlier batches stored.
     """
-    # One task per bucket writes one file per bucket per batch; the write
-    # option scopes dynamic overwrite to this write alone.
-    (
-        df.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET).parquet(path)
-    )
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")

@@ -1,12 +1,11 @@
 """Streaming maintenance of the current rows and of every team's latest form.
 
-Scraped rows arrive as an append-only stream.  Both maintained tables are
-bucketed by team, so a micro-batch rewrites only the buckets of the teams it
-mentions: the current rows of those buckets are re-resolved together with
-the batch (latest stamp wins, so a version that arrives late never replaces
-a later-stamped one), and the latest form of every team in those buckets is
-recomputed from the result.  After the whole log has arrived the tables
-equal the batch computations over the whole log.
+Scraped rows arrive as an append-only stream. Each micro-batch resolves its
+own rows and adds them in a folder of its own, so its cost follows its size
+and no stored row is ever rewritten. Readers resolve the versions that the
+batches hold (latest stamp wins, whatever the order of arrival) and derive
+the latest form from the result. Once the whole log has arrived, both equal
+the batch computations over the whole log.
 """
 
 from __future__ import annotations
@@ -16,45 +15,20 @@ from pyspark.sql import functions as F
 
 from formcast.operators.current import current_rows, latest_per_key, played_rows
 from formcast.operators.form import latest_form
-from formcast.session import checkpoint_root
 from formcast.sources.tables import CURRENT_COLUMNS
-from formcast.streaming.buckets import BUCKET, bucket_of, read_buckets, replace_buckets, touched_buckets
+from formcast.streaming.buckets import write_batch
 
-DEFAULT_BUCKETS = 64
 _VALUES = [c for c in CURRENT_COLUMNS if c not in ("team", "date")]
 
 
 class CurrentRowsWriter:
-    """``foreachBatch`` function merging scraped rows into the maintained tables."""
+    """``foreachBatch`` function adding each batch's resolved rows to the table."""
 
-    def __init__(self, current_path: str, form_path: str | None = None, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, current_path: str):
         self.current_path = current_path
-        self.form_path = form_path
-        self.buckets = buckets
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        checkpoint_root(spark)
-        fresh = current_rows(batch).withColumn(BUCKET, bucket_of(F.col("team"), self.buckets))
-        fresh = fresh.checkpoint(eager=True)
-        touched = touched_buckets(fresh)
-        if not touched:
-            return
-        stored = read_buckets(spark, self.current_path, touched)
-        if stored is None:
-            merged = fresh.select(*CURRENT_COLUMNS, BUCKET)
-        else:
-            both = fresh.unionByName(stored.select(*fresh.columns))
-            merged = latest_per_key(both, ["team", "date"], _VALUES + [BUCKET], [F.col("ingested_at")])
-            merged = merged.select(*CURRENT_COLUMNS, BUCKET).checkpoint(eager=True)
-        replace_buckets(merged, self.current_path)
-        if self.form_path:
-            # One row per team of the touched buckets, with NULL form where a
-            # team has none, so every touched bucket is rewritten even when
-            # none of its teams keeps a form.
-            teams = merged.select("team", BUCKET).distinct()
-            form = teams.join(latest_form(played_rows(merged)), "team", "left")
-            replace_buckets(form.withColumn("has_form", F.col("last_date").isNotNull()), self.form_path)
+        write_batch(current_rows(batch), self.current_path, batch_id)
 
 
 def start(
@@ -63,7 +37,6 @@ def start(
     schema,
     current_path: str,
     checkpoint: str,
-    form_path: str | None = None,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ):
@@ -72,7 +45,7 @@ def start(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
-    writer = stream.writeStream.foreachBatch(CurrentRowsWriter(current_path, form_path)).option(
+    writer = stream.writeStream.foreachBatch(CurrentRowsWriter(current_path)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -80,8 +53,20 @@ def start(
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*CURRENT_COLUMNS)
+    """One row per team and day: the version scraped last, of all batches so far."""
+    versions = spark.read.parquet(path)
+    return latest_per_key(versions, ["team", "date"], _VALUES, [F.col("ingested_at")]).select(*CURRENT_COLUMNS)
 
 
 def read_form(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).where("has_form").drop(BUCKET, "has_form")
+    """Every team's latest form, from the current rows at ``path``."""
+    return latest_form(played_rows(read_current(spark, path)))
+
+
+def compact(spark: SparkSession, path: str, target: str) -> None:
+    """Write the resolved rows to ``target``, as the first batch of a new table.
+
+    Do this between runs of the stream, which then goes on with ``target`` as
+    its table and the same checkpoint.
+    """
+    write_batch(read_current(spark, path), target, -1)

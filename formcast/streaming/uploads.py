@@ -1,61 +1,29 @@
 """Streaming ingest of CSV upload lines, bound by each file's own header.
 
 A file's header and data lines may arrive in different micro-batches and in
-any order.  Distinct lines are kept in a table bucketed by upload; each
-batch re-parses only the uploads it mentions, from all their stored lines,
-and rewrites their buckets of the parsed and malformed tables.  Lines seen
-before their header are held as ``no_header`` until it arrives.
+any order. Each batch adds its distinct lines in a folder of its own. Lines
+are bound to their header on reading, since only then is it known whether it
+has arrived; until it has, they count as malformed with ``no_header``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from formcast.session import checkpoint_root
 from formcast.sources.csv_lines import malformed, parse_upload_lines, upload_row_columns, well_formed
-from formcast.streaming.buckets import BUCKET, bucket_of, read_buckets, replace_buckets, touched_buckets
+from formcast.streaming.buckets import write_batch
 
-DEFAULT_BUCKETS = 64
 LINE_COLUMNS = ["upload_id", "line_no", "line", "file_name", "uploaded_at"]
 
 
 class UploadLinesWriter:
-    """``foreachBatch`` function: store new lines, re-parse the uploads they belong to."""
+    """``foreachBatch`` function adding each batch's distinct lines to the table."""
 
-    def __init__(self, out_dir: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, out_dir: str):
         self.lines_path = f"{out_dir}/lines"
-        self.rows_path = f"{out_dir}/rows"
-        self.malformed_path = f"{out_dir}/malformed"
-        self.buckets = buckets
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        checkpoint_root(spark)
-        fresh = batch.select(*LINE_COLUMNS).dropDuplicates(["upload_id", "line_no"])
-        fresh = fresh.withColumn(BUCKET, bucket_of(F.col("upload_id"), self.buckets)).checkpoint(eager=True)
-        touched = touched_buckets(fresh)
-        if not touched:
-            return
-        stored = read_buckets(spark, self.lines_path, touched)
-        lines = fresh if stored is None else fresh.unionByName(stored)
-        lines = lines.dropDuplicates(["upload_id", "line_no"]).checkpoint(eager=True)
-        replace_buckets(lines, self.lines_path)
-        parsed = parse_upload_lines(lines.drop(BUCKET))
-        parsed = parsed.withColumn(BUCKET, bucket_of(F.col("upload_id"), self.buckets)).checkpoint(eager=True)
-        # A marker row per touched bucket keeps every touched bucket rewritten
-        # even when all of its lines moved from one table to the other.
-        markers = lines.select(BUCKET).distinct()
-        rows = well_formed(parsed).select(*upload_row_columns(), BUCKET)
-        bad = malformed(parsed).withColumn(BUCKET, bucket_of(F.col("upload_id"), self.buckets))
-        replace_buckets(_with_markers(rows, markers), self.rows_path)
-        replace_buckets(_with_markers(bad, markers), self.malformed_path)
-
-
-def _with_markers(df: DataFrame, markers: DataFrame) -> DataFrame:
-    return df.withColumn("_marker", F.lit(False)).unionByName(
-        markers.withColumn("_marker", F.lit(True)), allowMissingColumns=True
-    )
+        write_batch(batch.select(*LINE_COLUMNS).dropDuplicates(["upload_id", "line_no"]), self.lines_path, batch_id)
 
 
 def start(spark: SparkSession, source: str, schema, out_dir: str, checkpoint: str,
@@ -70,9 +38,15 @@ def start(spark: SparkSession, source: str, schema, out_dir: str, checkpoint: st
     return writer.start()
 
 
+def _parsed(spark: SparkSession, out_dir: str) -> DataFrame:
+    return parse_upload_lines(spark.read.parquet(f"{out_dir}/lines").select(*LINE_COLUMNS))
+
+
 def read_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/rows").where(~F.col("_marker")).select(*upload_row_columns())
+    """Typed rows of all lines that have arrived and are well formed."""
+    return well_formed(_parsed(spark, out_dir)).select(*upload_row_columns())
 
 
 def read_malformed(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/malformed").where(~F.col("_marker")).drop(BUCKET, "_marker")
+    """Lines that cannot be read as rows (yet), with the reason."""
+    return malformed(_parsed(spark, out_dir))

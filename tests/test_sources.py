@@ -123,3 +123,19 @@ def test_older_csv_files_without_expected_goals(spark, tmp_path):
 
     row = read_csv_files(spark, str(path)).first()
     assert (row.team, row.gf, row.xg, row.xga, row.formation) == ("Alpha", 1.0, None, None, None)
+
+
+def test_csv_folder_binds_each_file_by_its_own_header(spark, tmp_path):
+    # Made-up CSV files for the test, with different column orders, doubled quotes and a short line.
+    (tmp_path / "a b.csv").write_text(',team,date,gf,ga,notes\n0,Alpha,2021-09-01,3,1,"said ""no"", left"\n1,Alpha,2021-09-08\n')
+    (tmp_path / "b.csv").write_text(",ga,gf,date,team\n0,5,4,2021-09-02,Beta\n,2,1,2021-09-09,Beta\n")
+    from formcast.sources.csv_lines import read_csv_files
+
+    found = {(r.source_file, r.row_label, r.team, r.date, r.gf, r.ga, r.notes) for r in read_csv_files(spark, str(tmp_path)).where("problem is null").collect()}
+    assert found == {
+        ("a b.csv", 0, "Alpha", "2021-09-01", 3.0, 1.0, 'said "no", left'),
+        ("b.csv", 0, "Beta", "2021-09-02", 4.0, 5.0, None),
+        ("b.csv", None, "Beta", "2021-09-09", 1.0, 2.0, None),
+    }
+    bad = read_csv_files(spark, str(tmp_path)).where("problem is not null").collect()
+    assert [(r.source_file, r.problem, r.line) for r in bad] == [("a b.csv", "field_count", "1,Alpha,2021-09-08")]

@@ -49,26 +49,42 @@ def test_current_rows_and_form_survive_restart(spark, small_dir, tmp_path):
     source.mkdir()
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     _feed(spark, pieces[:2], str(source))
-    current_stream.start(spark, str(source), log.schema, f"{out}/current", ckpt, f"{out}/form",
+    current_stream.start(spark, str(source), log.schema, f"{out}/current", ckpt,
                          max_files_per_trigger=1).awaitTermination()
     _feed(spark, pieces[2:], str(source))
-    current_stream.start(spark, str(source), log.schema, f"{out}/current", ckpt, f"{out}/form",
+    current_stream.start(spark, str(source), log.schema, f"{out}/current", ckpt,
                          max_files_per_trigger=1).awaitTermination()
     got = current_stream.read_current(spark, f"{out}/current")
     assert _rows(got) == _rows(current_rows(log))
-    form = current_stream.read_form(spark, f"{out}/form")
+    form = current_stream.read_form(spark, f"{out}/current")
     assert _rows(form) == _rows(latest_form(played_rows(current_rows(log))))
 
 
 def test_replayed_batch_changes_nothing(spark, small_dir, tmp_path):
     log = read_table(spark, small_dir, "match_log")
-    writer = current_stream.CurrentRowsWriter(str(tmp_path / "current"), str(tmp_path / "form"))
+    writer = current_stream.CurrentRowsWriter(str(tmp_path / "current"))
     writer(log, 0)
     once = _rows(current_stream.read_current(spark, str(tmp_path / "current")))
     writer(log, 0)
     assert _rows(current_stream.read_current(spark, str(tmp_path / "current"))) == once
 
 
+def test_a_batch_that_stops_halfway_loses_nothing(spark, small_dir, tmp_path):
+    log = read_table(spark, small_dir, "match_log")
+    early, late = log.where("season < 2022"), log.where("season >= 2022")
+    path = tmp_path / "current"
+    writer = current_stream.CurrentRowsWriter(str(path))
+    writer(early, 0)
+    writer(late, 1)
+    for part in sorted((path / "batch_id=1").glob("part-*"))[1:]:
+        part.unlink()  # made for the test: only a part of the batch was stored
+    assert {tuple(r) for r in current_rows(early).select("team", "date").collect()} <= {(r.team, r.date) for r in current_stream.read_current(spark, str(path)).collect()}
+    writer(late, 1)
+    assert _rows(current_stream.read_current(spark, str(path))) == _rows(current_rows(log))
+    current_stream.compact(spark, str(path), str(tmp_path / "compacted"))
+    assert _rows(current_stream.read_current(spark, str(tmp_path / "compacted"))) == _rows(current_rows(log))
+
+
 def test_upload_stream_with_headers_arriving_late(spark, small_dir, tmp_path):
     uploads = read_table(spark, small_dir, "csv_uploads")
     # Data lines first, headers last: every header arrives after its lines.
