@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.llm import line_quality as lines
-from formcast.llm import merkle, near_duplicates, packing, passages, pieces, quality_rules, secret_scan, toxicity
+from formcast.llm import centroids, fill_in_middle, main_text, merkle, near_duplicates, packing, passages, pieces, quality_rules, secret_scan, toxicity
 from formcast.llm import personal_data as pii
 
 
@@ -120,3 +120,32 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document also holds."""
     return passages.find(documents(spark, data_dir))
+
+
+def centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster after exact k-means, with the figures of the cluster."""
+    found = centroids.cluster(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    values = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    clusters = found.clusters.select("cluster", F.col("inertia").alias("cluster_inertia"), F.col("total_inertia").alias("inertia"), digest(values).alias("centroid_sha256"))
+    # One row per cluster, so the side that is broadcast has a fixed size.
+    return found.members.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url", "html")
+    return main_text.extract(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lengths and digests of each document's fill-in-the-middle form, and of the text rebuilt from it."""
+    found = fill_in_middle.transform(documents(spark, data_dir)).withColumn("parts", fill_in_middle.parts("output", "form"))
+    moved = F.col("form") != "plain"
+    return found.select(
+        "doc_id",
+        "n",
+        "form",
+        *(F.when(moved, F.length(f"parts.{part}").cast("long")).alias(f"{part}_chars") for part in ("prefix", "middle")),
+        digest(F.col("output")).alias("output_sha256"),
+        digest(F.concat("parts.prefix", "parts.middle", "parts.suffix")).alias("restored_sha256"),
+    )
