@@ -8,17 +8,37 @@ from pyspark.sql import functions as F
 from formcast.llm.storage import checkpointed
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+#: Nodes with more than one link in so many are joined by broadcast; at most twice as many nodes have that many.
+HEAVY = 1000
+
+
+def _beside_lowest(rows: DataFrame, lowest: DataFrame, links: int) -> DataFrame:
+    """``rows`` (``a``, ``b``) with the ``low`` of ``a``.
+
+    The links of a node that many others are tied to stay where they are,
+    instead of all going to one task.
+    """
+    heavy = lowest.where(F.col("n") > links // HEAVY).select("a", F.col("low").alias("at_once"))
+    marked = rows.join(F.broadcast(heavy), "a", "left")
+    light = marked.where("at_once is null").join(lowest, "a").select("a", "b", "low")
+    return marked.where("at_once is not null").select("a", "b", F.col("at_once").alias("low")).union(light)
+
+
+def _lowest(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n"))
+
+
+def _large_star(edges: DataFrame, links: int) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node around it."""
     both = edges.union(edges.select("b", "a"))
-    lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-    return both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+    lowest = _lowest(both).select("a", F.least("a", "low").alias("low"), "n")
+    return _beside_lowest(both.where("b > a"), lowest, links).select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, links: int) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
-    lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
-    moved = edges.join(lowest, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    lowest = _lowest(edges)
+    moved = _beside_lowest(edges, lowest, links).where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
     return moved.union(lowest.select("a", "low")).distinct()
 
 
@@ -39,6 +59,6 @@ def components(links: DataFrame) -> DataFrame:
         if mark == state:
             break
         state = mark
-        edges = checkpointed(_small_star(_large_star(edges)))
+        edges = checkpointed(_small_star(_large_star(edges, mark[0]), mark[0]))
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)

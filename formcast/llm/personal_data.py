@@ -105,7 +105,8 @@ id 123456789012 and id 998877665544
 values 12 15 19 22 31 44 58
 between 1000 and 2000 units
 """
-_RUN = re.compile(r"[^\s]*[0-9@][^\s]*(?:\x20[^\s]*[0-9@][^\s]*)*")
+#: Words with a digit or at sign; tried at the start of a word only, and never gone back over.
+_RUN = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?:\x20[^\s0-9@]*+[0-9@]\S*+)*+")
 _WORD = re.compile(r"\S+")
 _CORE = re.compile(r"[(+]?[0-9A-Za-z](?:\S*[0-9A-Za-z])?")
 _N_FEATURES = 1 << 12
@@ -119,12 +120,18 @@ def shape(word: str) -> str:
     return re.sub(r"[0-9]+", lambda m: f"9{min(len(m[0]), 5)}", word)[:24]
 
 
+def _like_address(word: str) -> bool:
+    """Something, an at sign, something, a dot and letters."""
+    name, dot, end = word.rpartition(".")
+    return bool(dot and re.fullmatch(r"\w+", end)) and "@" in name[1:-1]
+
+
 def _row(word: str, before: str, after: str) -> list[int]:
     core = _CORE.search(word)
     core = core[0] if core else word
     digits = _NOT_DIGIT.sub("", core)
     plain = re.sub(r"[()+.\x20-]", "", core) == digits
-    checks = (is_card(core) and plain, core.count(".") == 3 and bool(_IP.fullmatch(core)) and is_ip(core), bool(re.fullmatch(r"\S+@\S+\.\w+", core)))
+    checks = (is_card(core) and plain, core.count(".") == 3 and bool(_IP.fullmatch(core)) and is_ip(core), _like_address(core))
     values = (
         "bias",
         f"shape {shape(core)}",
