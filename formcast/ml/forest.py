@@ -48,7 +48,8 @@ def feature_names(with_form: bool) -> list[str]:
 
 
 def forest_pipeline(
-    names: list[str], max_depth: int = MAX_DEPTH, label: str = "target"
+    names: list[str], max_depth: int = MAX_DEPTH, label: str = "target",
+    num_trees: int = NUM_TREES, min_instances: int = MIN_INSTANCES_PER_NODE,
 ) -> Pipeline:
     indexer = StringIndexer(
         inputCols=["venue", "opponent"], outputCols=["_venue_index", "_opp_index"],
@@ -60,8 +61,8 @@ def forest_pipeline(
     ))
     assembler = VectorAssembler(inputCols=names, outputCol="features", handleInvalid="error")
     forest = RandomForestClassifier(
-        labelCol=label, featuresCol="features", numTrees=NUM_TREES, seed=SEED,
-        minInstancesPerNode=MIN_INSTANCES_PER_NODE, maxDepth=max_depth, maxBins=MAX_BINS,
+        labelCol=label, featuresCol="features", numTrees=num_trees, seed=SEED,
+        minInstancesPerNode=min_instances, maxDepth=max_depth, maxBins=MAX_BINS,
         featureSubsetStrategy=str(max(1, int(math.floor(math.sqrt(len(names)))))),
         cacheNodeIds=CACHE_NODE_IDS, maxMemoryInMB=NODE_MEMORY_MB,
     )
@@ -98,15 +99,16 @@ def stable_layout(rows: DataFrame, partitions: int) -> DataFrame:
     return rows.repartition(partitions, "team", "date").sortWithinPartitions("team", "date")
 
 
-def fit(train: DataFrame, with_form: bool, max_depth: int = MAX_DEPTH, names: list[str] | None = None) -> PipelineModel:
+def fit(train: DataFrame, with_form: bool, max_depth: int = MAX_DEPTH, names: list[str] | None = None, **settings) -> PipelineModel:
     """Fit on ``train`` laid out by :func:`layout_partitions` (one count of the rows).
 
     The laid-out rows are stored once, so no pass over them repeats the
-    shuffle. ``names`` picks other features than those of the two standard sets.
+    shuffle. ``names`` picks other features than those of the two standard sets;
+    ``settings`` are further ones of :func:`forest_pipeline`.
     """
     checkpoint_root(train.sparkSession)
     laid_out = stable_layout(train, layout_partitions(train.count())).checkpoint()
-    return forest_pipeline(names or feature_names(with_form), max_depth).fit(laid_out)
+    return forest_pipeline(names or feature_names(with_form), max_depth, **settings).fit(laid_out)
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -117,6 +119,16 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     ).drop("_venue_index", "_opp_index", *MODEL_CODES, "features", "rawPrediction", "probability", "prediction")
 
 
+def likelihoods(model: PipelineModel, rows: DataFrame, outcomes: dict[str, str]) -> DataFrame:
+    """``predicted`` (the likeliest label) and a column with the likelihood of each label, for a model of several.
+
+    ``outcomes`` names the column of each label, in the order of their numbers.
+    """
+    shares = vector_to_array(F.col("probability"))
+    likeliest = F.element_at(F.array(*(F.lit(o) for o in outcomes)), F.col("prediction").cast("int") + 1)
+    return model.transform(rows).select(*rows.columns, likeliest.alias("predicted"), *(shares[i].alias(c) for i, c in enumerate(outcomes.values())))
+
+
 def save(model: PipelineModel, path: str) -> None:
     """Save the pipeline, encoders included, to a new folder (an existing one is an error)."""
     model.write().save(path)

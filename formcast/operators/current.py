@@ -87,22 +87,14 @@ def _as_versions(df: DataFrame, source: str, stamp: str) -> DataFrame:
     return df.select(date.alias("date"), *cols, src.alias("source")).where(F.col("date").isNotNull())
 
 
-def merge_versions(log_rows: DataFrame, upload_rows: DataFrame, merged: DataFrame | None = None) -> DataFrame:
+def merge_versions(log_rows: DataFrame, upload_rows: DataFrame) -> DataFrame:
     """Merge scraped rows and re-downloaded upload rows; the latest stamp wins.
 
     ``log_rows`` are stamped with ``ingested_at`` and ``upload_rows`` with
     ``uploaded_at``, which becomes their ``ingested_at``.  On an equal stamp
     an upload row beats a log row; columns an upload lacks stay NULL.
-    ``merged``, a previous result of this function, may be folded in: since
-    the winner of a key never depends on how often a row is seen, merging
-    the same inputs again leaves the result unchanged.
     """
-    parts = [_as_versions(log_rows, "log", "ingested_at"), _as_versions(upload_rows, "upload", "uploaded_at")]
-    if merged is not None:
-        parts.append(_as_versions(merged, "log", "ingested_at"))
-    both = parts[0]
-    for p in parts[1:]:
-        both = both.unionByName(p)
+    both = _as_versions(log_rows, "log", "ingested_at").unionByName(_as_versions(upload_rows, "upload", "uploaded_at"))
     order = [F.col("ingested_at"), F.col("source") == F.lit("upload")]
     return latest_per_key(both, ["team", "date"], _VALUE_COLUMNS + ["source"], order)
 

@@ -79,14 +79,21 @@ def new_attempt(parent: str) -> str:
     return f"{parent}/{uuid.uuid4().hex}"
 
 
-def complete_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Numbers of the ``version=N`` folders under ``table_dir`` whose write completed."""
-    return sorted(int(n.split("=", 1)[1]) for n, complete in folders(spark, table_dir).items() if complete and n.startswith("version="))
+def _version(name: str) -> int | None:
+    """N, where a folder is named ``version=N`` or ``version=N-`` and something unique to its write."""
+    return int(name.split("=", 1)[1].split("-", 1)[0]) if name.startswith("version=") else None
 
 
-def next_version(spark: SparkSession, table_dir: str) -> int:
-    """A version number that no write, complete or not, has used."""
-    return 1 + max((int(n.split("=", 1)[1]) for n in folders(spark, table_dir) if n.startswith("version=")), default=0)
+def complete_versions(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """The completed versions under ``table_dir`` and their folders, oldest first."""
+    done = sorted((_version(n), n) for n, complete in folders(spark, table_dir).items() if complete and _version(n) is not None)
+    return {number: f"{table_dir}/{name}" for number, name in done}
+
+
+def next_version(spark: SparkSession, table_dir: str) -> str:
+    """A new folder for the version after all others, complete or not; writes that run at once never share one."""
+    last = max((v for n in folders(spark, table_dir) if (v := _version(n)) is not None), default=0)
+    return f"{table_dir}/version={last + 1}-{uuid.uuid4().hex}"
 
 
 def current_path(spark: SparkSession, data_dir: str) -> str:

@@ -293,7 +293,8 @@ team_rows AS (
   FROM teams t LEFT JOIN competitions c ON c.comp = t.comp
 ),
 round_rows AS (
-  SELECT 'round' AS kind, o.comp, o.season, o.round AS grp, o.observed, coalesce(s.n, 0) AS expected
+  SELECT 'round' AS kind, o.comp, o.season, o.round AS grp, o.observed,
+         CASE WHEN o.comp IN (SELECT comp FROM competitions) THEN coalesce(s.n, 0) END AS expected
   FROM (SELECT comp, season, round, count(*) AS observed FROM current_rows GROUP BY ALL) o
   LEFT JOIN (SELECT comp, season, count(*) AS n FROM roster GROUP BY ALL) s
     ON s.comp = o.comp AND s.season = o.season

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formcast.plans.common import aliases, table
+from formcast.plans.common import aliases, table, written
 from formcast.plans.model_jobs import saved_model, score_requests
 from formcast.session import run_folder
 from formcast.sources.tables import table_path
@@ -18,7 +18,7 @@ from formcast.streaming import current_rows as current_stream
 from formcast.streaming import requests as request_stream
 from formcast.streaming import uploads as upload_stream
 from formcast.plans.log_jobs import MATCH_LOG_CURRENT_SQL
-from formcast.plans.feature_jobs import LATEST_FORM_PER_TEAM_SQL
+from formcast.plans.feature_jobs import FEATURE_TABLE_BUILD_SQL, LATEST_FORM_PER_TEAM_SQL
 from formcast.plans.upload_jobs import CSV_UPLOAD_INGEST_SQL
 from formcast.plans.sql_parts import REQUESTS_CTE
 
@@ -50,6 +50,16 @@ def stream_latest_form(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_stream.read_form(spark, f"{out}/current")
 
 
+def stream_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model inputs kept up to date from the log read as a stream, unusable kick-off times written apart."""
+    out = run_folder(spark, "stream_feature_table")
+    schema = table(spark, data_dir, "match_log").schema
+    _run(current_stream.start(spark, stream_source(data_dir, "match_log"), schema, f"{out}/current",
+                              f"{out}/_checkpoint"))
+    written(current_stream.read_unusable(spark, f"{out}/current"), f"{out}/unusable_kickoffs")
+    return current_stream.read_features(spark, f"{out}/current")
+
+
 def stream_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upload lines parsed as they arrive, bound by their file's header."""
     out = run_folder(spark, "stream_upload_ingest")
@@ -82,6 +92,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_MATCH_LOG_CURRENT_SQL = MATCH_LOG_CURRENT_SQL
 STREAM_LATEST_FORM_SQL = LATEST_FORM_PER_TEAM_SQL
+STREAM_FEATURE_TABLE_SQL = FEATURE_TABLE_BUILD_SQL
 STREAM_UPLOAD_INGEST_SQL = CSV_UPLOAD_INGEST_SQL
 STREAM_REQUEST_COUNTS_SQL = f"""
 WITH {REQUESTS_CTE}

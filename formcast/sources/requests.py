@@ -16,9 +16,16 @@ from formcast.functions.scalars import hour_from_time, parse_match_date
 TEXT_FIELDS = ("venue", "opponent", "time", "date")
 
 
-def _field_type(v: Column, name: str) -> Column:
-    """The JSON type of a top-level field ('BIGINT', 'STRING', 'VOID', ...), NULL if absent."""
-    return F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
+#: What the second parser reads of a body; it takes the last of repeated fields.
+_FIELDS = "struct<" + ", ".join(f"{name}: variant" for name in ("request_id", *TEXT_FIELDS)) + ">"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _second_reading(text: Column) -> Column:
+    """The fields of a body that is one JSON object, whether or not it repeats a field; else NULL."""
+    in_list = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{_FIELDS}>", _STRICT)
+    member = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), f"struct<v: {_FIELDS}>", _STRICT)["v"]
+    return F.when((F.size(in_list) == 1) & F.get(in_list, F.lit(0)).isNotNull(), member)
 
 
 def parse_requests(raw: DataFrame, body: str = "body") -> DataFrame:
@@ -26,12 +33,14 @@ def parse_requests(raw: DataFrame, body: str = "body") -> DataFrame:
 
     ``reason`` is the first of ``invalid_json`` (not exactly one JSON object),
     ``missing_field`` (``request_id`` absent, NULL or not an integer, or a
-    text field absent, NULL or not text), ``bad_date`` and ``bad_time``.
+    text field absent, NULL or not text), ``bad_date`` and ``bad_time``. Of a
+    field that an object repeats, the last value counts.
     """
     text = F.col(body)
     # The parser stops after the first value of a text. Inside a list and as a
     # member of an object, anything that follows the value becomes an error or
-    # a second element.
+    # a second element. It also refuses objects that repeat a field, which the
+    # second reading allows.
     in_list = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     v = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))), "$.v", "variant")
     is_object = (
@@ -39,16 +48,19 @@ def parse_requests(raw: DataFrame, body: str = "body") -> DataFrame:
         & in_list.isNotNull()
         & F.try_variant_get(in_list, "$[1]", "variant").isNull()
     )
-    parsed = raw.withColumn("_v", F.when(is_object, v)).withColumn("_is_object", is_object)
-    id_is_integer = F.coalesce(_field_type(F.col("_v"), "request_id") == "BIGINT", F.lit(False))
+    names = ("request_id", *TEXT_FIELDS)
+    fields = F.when(is_object, F.struct(*(F.try_variant_get(v, f"$.{n}", "variant").alias(n) for n in names))).when(v.isNull(), _second_reading(text))
+    parsed = raw.withColumn("_fields", fields)
+    kinds = {n: F.coalesce(F.schema_of_variant(F.col(f"_fields.{n}")), F.lit("")) for n in names}
+    id_is_integer = kinds["request_id"] == "BIGINT"
     has_fields = id_is_integer
     for name in TEXT_FIELDS:
-        has_fields = has_fields & F.coalesce(_field_type(F.col("_v"), name) == "STRING", F.lit(False))
+        has_fields = has_fields & (kinds[name] == "STRING")
     out = parsed.select(
         *raw.columns,
-        F.when(id_is_integer, F.try_variant_get("_v", "$.request_id", "bigint")).alias("request_id"),
-        *[F.try_variant_get("_v", f"$.{n}", "string").alias(n) for n in TEXT_FIELDS],
-        "_is_object",
+        F.when(id_is_integer, F.try_variant_get(F.col("_fields.request_id"), "$", "bigint")).alias("request_id"),
+        *[F.try_variant_get(F.col(f"_fields.{n}"), "$", "string").alias(n) for n in TEXT_FIELDS],
+        F.col("_fields").isNotNull().alias("_is_object"),
         has_fields.alias("_has_fields"),
     )
     reason = (

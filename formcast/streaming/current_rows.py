@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.operators.current import current_rows, latest_per_key, played_rows
+from formcast.operators.features import feature_table, unusable_kickoffs
 from formcast.operators.form import latest_form
 from formcast.sources.tables import CURRENT_COLUMNS
 from formcast.streaming.buckets import write_batch
@@ -63,6 +64,21 @@ def read_form(spark: SparkSession, path: str) -> DataFrame:
     return latest_form(played_rows(read_current(spark, path)))
 
 
+def read_features(spark: SparkSession, path: str) -> DataFrame:
+    """The feature table over the current rows at ``path``.
+
+    Venue and opponent codes are ranks among all values present, so one new
+    value shifts the codes of rows that arrived long before. They are taken on
+    reading; no stored row has to be rewritten for them.
+    """
+    return feature_table(played_rows(read_current(spark, path)))
+
+
+def read_unusable(spark: SparkSession, path: str) -> DataFrame:
+    """Played rows left out of the features because their kick-off time cannot be read."""
+    return unusable_kickoffs(played_rows(read_current(spark, path)))
+
+
 def compact(spark: SparkSession, path: str, target: str) -> None:
     """Write the resolved rows to ``target``, as the first batch of a new table.
 

@@ -47,7 +47,7 @@ def test_upload_wins_on_equal_stamp_and_rerun_is_unchanged(spark, tmp_path):
     second = sorted(map(tuple, upsert_log(log, uploads, path).collect()))
     assert first == second and len(first) == 2
     assert sorted(map(tuple, read_merged_log(spark, path).collect())) == first
-    assert complete_versions(spark, path) == [1, 2]
+    assert list(complete_versions(spark, path)) == [1, 2]
 
 
 def test_dense_sequence_is_gap_free_and_partition_independent(spark):

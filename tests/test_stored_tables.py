@@ -25,4 +25,4 @@ def test_aborted_version_does_not_block_the_next_merge(spark, small_dir, tmp_pat
     (tmp_path / "merged" / "version=1").mkdir(parents=True)
     merged = upsert_log(common.current(spark, small_dir), upload_rows(spark, small_dir), path, resolved=True)
     assert merged.count() > 0
-    assert common.complete_versions(spark, path) == [2]
+    assert list(common.complete_versions(spark, path)) == [2]
