@@ -4,6 +4,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from formcast.operators.current import current_rows, played_rows
+from formcast.operators.features import feature_table
 from formcast.operators.form import latest_form
 from formcast.plans import model_jobs
 from formcast.plans.common import aliases
@@ -58,6 +59,8 @@ def test_current_rows_and_form_survive_restart(spark, small_dir, tmp_path):
     assert _rows(got) == _rows(current_rows(log))
     form = current_stream.read_form(spark, f"{out}/current")
     assert _rows(form) == _rows(latest_form(played_rows(current_rows(log))))
+    features = current_stream.read_features(spark, f"{out}/current")
+    assert _rows(features) == _rows(feature_table(played_rows(current_rows(log))))
 
 
 def test_replayed_batch_changes_nothing(spark, small_dir, tmp_path):
