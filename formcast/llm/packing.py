@@ -28,6 +28,8 @@ TABLE_SIZE = 200_000
 ROWS_PER_GROUP = 50_000
 #: How byte-level vocabularies of this family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Tokens that such vocabularies hold beside their ranks, whole wherever a text has them.
+ADDED = {"<|endoftext|>": 50256}
 _CUT = re.compile(r" (?=\S)")
 _PIECES = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
 
@@ -39,7 +41,9 @@ class ChunkTokenizer:
     character, so texts can be cut there.
     """
 
-    def __init__(self, ranks: dict[bytes, int], table_size: int = TABLE_SIZE) -> None:
+    def __init__(self, ranks: dict[bytes, int], table_size: int = TABLE_SIZE, added: dict[str, int] = ADDED) -> None:
+        self.added = {token: np.array([i], "<u4").tobytes() for token, i in added.items()}
+        self.marks = re.compile(f"({'|'.join(map(re.escape, added))})") if added else None
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.table_size = table_size
         self.table: dict[str, bytes] = {}
@@ -48,7 +52,12 @@ class ChunkTokenizer:
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
-        """The little-endian unsigned 32-bit ids of a text."""
+        """The little-endian unsigned 32-bit ids of a text; what lies between added tokens is encoded on its own."""
+        if self.marks and self.marks.search(text):
+            return b"".join(self.added.get(part) or self._encoded(part) for part in self.marks.split(text) if part)
+        return self._encoded(text)
+
+    def _encoded(self, text: str) -> bytes:
         first, *rest = _CUT.split(text)
         table = self.table
         if len(table) > self.table_size:
