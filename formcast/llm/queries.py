@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from formcast.llm import line_quality as lines
 from formcast.llm import centroids, fill_in_middle, main_text, merkle, near_duplicates, packing, passages, pieces, quality_rules, secret_scan, toxicity
 from formcast.llm import personal_data as pii
+from formcast.session import job_folder
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +49,9 @@ def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets in each document, from a ledger that starts empty."""
+    """Secrets in each document, by way of a stored ledger: contents that an earlier run scanned are not scanned again."""
     docs = documents(spark, data_dir)
-    found = secret_scan.findings_by_path(docs, secret_scan.scan_versions(docs))
+    found = secret_scan.findings_by_path(docs, secret_scan.updated_ledger(docs, job_folder(spark, "secret_ledger", "blobs")))
     base = F.filter("findings", lambda s: s["kind"].isin("assign", "access", "hex"))
     return found.select(
         "doc_id",

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from formcast.plans.common import folders, new_attempt
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -36,6 +38,8 @@ RULES = (
     Rule("prefixed", r"(?:gh[oprsu]_|github_pat_|xox[abprs]-|sk_live_)[A-Za-z0-9_-]+", 0, 20),
 )
 RULE_VERSION = 1
+#: Contents of more than one row in so many are spread over tasks.
+HEAVY = 1000
 
 
 def blob_id(text: Column) -> Column:
@@ -86,9 +90,35 @@ def scan_versions(versions: DataFrame, ledger: DataFrame | None = None, rules: t
     )
 
 
+def updated_ledger(versions: DataFrame, folder: str, rules: tuple[Rule, ...] = RULES, rule_version: int = RULE_VERSION, text: str = "text") -> DataFrame:
+    """The ledger stored below ``folder``, after a scan of the contents in ``versions`` that it lacks.
+
+    Each scan adds a folder of its own, and only complete ones are read. Scans
+    that run at the same time may both list a blob; readers take it once.
+    """
+    spark = versions.sparkSession
+
+    def stored() -> DataFrame | None:
+        done = [f"{folder}/{name}" for name, complete in folders(spark, folder).items() if complete]
+        return spark.read.parquet(*done) if done else None
+
+    scan_versions(versions, stored(), rules, rule_version, text).write.parquet(new_attempt(folder))
+    return stored()
+
+
 def findings_by_path(versions: DataFrame, ledger: DataFrame, path: str = "doc_id", rule_version: int = RULE_VERSION, text: str = "text") -> DataFrame:
-    """``path`` and the findings of its content, for every row of ``versions``."""
+    """``path`` and the findings of its content, for every row of ``versions``.
+
+    Where more than one row in ``HEAVY`` has the same content, these rows are
+    dealt to several tasks, and its findings are sent to each of them. At most
+    ``HEAVY`` contents can be that common.
+    """
     rows = versions.select(F.col(path), blob_id(F.col(text)).alias("blob_id"))
-    found = ledger.where((F.col("rule_version") == rule_version) & (F.size("findings") > 0)).select("blob_id", "findings")
+    copies, least = rows.groupBy("blob_id").count(), versions.count() // HEAVY + 1
+    common = copies.where(F.col("count") > least).select("blob_id", F.ceil(F.col("count") / least).cast("int").alias("parts"))
+    last = F.coalesce("parts", F.lit(1)) - 1
+    dealt = rows.join(F.broadcast(common), "blob_id", "left").withColumn("part", F.pmod(F.xxhash64(F.col(path)), last + 1).cast("int")).drop("parts")
+    found = ledger.where((F.col("rule_version") == rule_version) & (F.size("findings") > 0)).select("blob_id", "findings").dropDuplicates(["blob_id"])
+    found = found.join(F.broadcast(common), "blob_id", "left").select("blob_id", "findings", F.explode(F.sequence(F.lit(0), last)).alias("part"))
     none = F.array().cast(ledger.schema["findings"].dataType)
-    return rows.join(found, "blob_id", "left").select(path, "blob_id", F.coalesce("findings", none).alias("findings"))
+    return dealt.join(found, ["blob_id", "part"], "left").select(path, "blob_id", F.coalesce("findings", none).alias("findings"))
