@@ -10,4 +10,4 @@ collected to the driver except bounded metadata (partition counts, model
 parameters).
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

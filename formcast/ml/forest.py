@@ -1,11 +1,11 @@
-"""Random-forest win classifier as one MLlib ``Pipeline``.
+"""Random-forest win classifier: a category dictionary and an MLlib ``Pipeline``.
 
-The pipeline learns its own venue and opponent dictionaries from the rows it
-is fitted on (``StringIndexer``, 0-based rank in code-point order) and saves
-them with the forest, so scoring never rebuilds them from the request.
-Values unseen in training share one extra code.  The codes are cast to plain
-integers before assembly, so the forest treats them as ordered numbers
-rather than as categories with a bin limit.
+A fit learns its own venue and opponent dictionary from its rows (0-based rank
+in code-point order) and saves it as a table beside the forest, so scoring
+never rebuilds it from the request and no list of names passes the driver.
+Values unseen in training share the code -1.  Codes are plain integers, so
+the forest treats them as ordered numbers rather than as categories with a
+bin limit.
 
 Settings: 50 trees, seed 1, at least 10 rows to split a node (MLlib's
 nearest option is at least 5 rows in each child), and a feature subset of
@@ -16,20 +16,23 @@ stops at 30 and deep trees cost far more time for no gain.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formcast.operators.features import apply_codes, category_dictionary
 from formcast.session import checkpoint_root
 from formcast.sources.tables import FORM_STATS
 
 TIME_FEATURES = ["hour", "day_code"]
 FORM_FEATURES = [f"{s}_rolling" for s in FORM_STATS]
-MODEL_CODES = ["model_venue_code", "model_opp_code"]
+CODE_OF = {"venue": "model_venue_code", "opponent": "model_opp_code"}
+MODEL_CODES = list(CODE_OF.values())
 
 NUM_TREES = 50
 SEED = 1
@@ -43,6 +46,17 @@ CACHE_NODE_IDS = True
 NODE_MEMORY_MB = 256
 
 
+@dataclass(frozen=True)
+class CodedForest:
+    """A fitted forest and the ``(column_name, value, code)`` table it was fitted with."""
+
+    codes: DataFrame
+    pipeline: PipelineModel
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return self.pipeline.transform(apply_codes(rows, self.codes, CODE_OF))
+
+
 def feature_names(with_form: bool) -> list[str]:
     return MODEL_CODES + TIME_FEATURES + (FORM_FEATURES if with_form else [])
 
@@ -51,14 +65,6 @@ def forest_pipeline(
     names: list[str], max_depth: int = MAX_DEPTH, label: str = "target",
     num_trees: int = NUM_TREES, min_instances: int = MIN_INSTANCES_PER_NODE,
 ) -> Pipeline:
-    indexer = StringIndexer(
-        inputCols=["venue", "opponent"], outputCols=["_venue_index", "_opp_index"],
-        stringOrderType="alphabetAsc", handleInvalid="keep",
-    )
-    as_numbers = SQLTransformer(statement=(
-        "SELECT *, CAST(_venue_index AS INT) AS model_venue_code, "
-        "CAST(_opp_index AS INT) AS model_opp_code FROM __THIS__"
-    ))
     assembler = VectorAssembler(inputCols=names, outputCol="features", handleInvalid="error")
     forest = RandomForestClassifier(
         labelCol=label, featuresCol="features", numTrees=num_trees, seed=SEED,
@@ -66,7 +72,7 @@ def forest_pipeline(
         featureSubsetStrategy=str(max(1, int(math.floor(math.sqrt(len(names)))))),
         cacheNodeIds=CACHE_NODE_IDS, maxMemoryInMB=NODE_MEMORY_MB,
     )
-    return Pipeline(stages=[indexer, as_numbers, assembler, forest])
+    return Pipeline(stages=[assembler, forest])
 
 
 def settings_key(with_form: bool, max_depth: int = MAX_DEPTH) -> str:
@@ -76,7 +82,10 @@ def settings_key(with_form: bool, max_depth: int = MAX_DEPTH) -> str:
 
 
 ROWS_PER_PARTITION = 10_000
+MAX_ROWS_PER_PARTITION = 1_000_000
 MIN_PARTITIONS = 4
+# From this many partitions on, partitions grow with the table until they hold the most rows.
+MANY_PARTITIONS = 2_000
 
 
 def layout_partitions(n_rows: int) -> int:
@@ -86,7 +95,8 @@ def layout_partitions(n_rows: int) -> int:
     data (not from session settings or cluster size) makes a fit repeat
     wherever it runs.
     """
-    return max(MIN_PARTITIONS, math.ceil(n_rows / ROWS_PER_PARTITION))
+    small, large = math.ceil(n_rows / ROWS_PER_PARTITION), math.ceil(n_rows / MAX_ROWS_PER_PARTITION)
+    return max(MIN_PARTITIONS, min(small, MANY_PARTITIONS), large)
 
 
 def stable_layout(rows: DataFrame, partitions: int) -> DataFrame:
@@ -99,7 +109,7 @@ def stable_layout(rows: DataFrame, partitions: int) -> DataFrame:
     return rows.repartition(partitions, "team", "date").sortWithinPartitions("team", "date")
 
 
-def fit(train: DataFrame, with_form: bool, max_depth: int = MAX_DEPTH, names: list[str] | None = None, **settings) -> PipelineModel:
+def fit(train: DataFrame, with_form: bool, max_depth: int = MAX_DEPTH, names: list[str] | None = None, **settings) -> CodedForest:
     """Fit on ``train`` laid out by :func:`layout_partitions` (one count of the rows).
 
     The laid-out rows are stored once, so no pass over them repeats the
@@ -107,19 +117,21 @@ def fit(train: DataFrame, with_form: bool, max_depth: int = MAX_DEPTH, names: li
     ``settings`` are further ones of :func:`forest_pipeline`.
     """
     checkpoint_root(train.sparkSession)
-    laid_out = stable_layout(train, layout_partitions(train.count())).checkpoint()
-    return forest_pipeline(names or feature_names(with_form), max_depth, **settings).fit(laid_out)
+    codes = category_dictionary(train).checkpoint()
+    coded = apply_codes(train, codes, CODE_OF)
+    laid_out = stable_layout(coded, layout_partitions(train.count())).checkpoint()
+    return CodedForest(codes, forest_pipeline(names or feature_names(with_form), max_depth, **settings).fit(laid_out))
 
 
-def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def predict(model: CodedForest, rows: DataFrame) -> DataFrame:
     """Add ``predicted`` (0 or 1) and ``probability_win`` to ``rows``."""
     scored = model.transform(rows)
     return scored.withColumn("predicted", F.col("prediction").cast("int")).withColumn(
         "probability_win", vector_to_array(F.col("probability"))[1]
-    ).drop("_venue_index", "_opp_index", *MODEL_CODES, "features", "rawPrediction", "probability", "prediction")
+    ).drop(*MODEL_CODES, "features", "rawPrediction", "probability", "prediction")
 
 
-def likelihoods(model: PipelineModel, rows: DataFrame, outcomes: dict[str, str]) -> DataFrame:
+def likelihoods(model: CodedForest, rows: DataFrame, outcomes: dict[str, str]) -> DataFrame:
     """``predicted`` (the likeliest label) and a column with the likelihood of each label, for a model of several.
 
     ``outcomes`` names the column of each label, in the order of their numbers.
@@ -129,18 +141,20 @@ def likelihoods(model: PipelineModel, rows: DataFrame, outcomes: dict[str, str])
     return model.transform(rows).select(*rows.columns, likeliest.alias("predicted"), *(shares[i].alias(c) for i, c in enumerate(outcomes.values())))
 
 
-def save(model: PipelineModel, path: str) -> None:
-    """Save the pipeline, encoders included, to a new folder (an existing one is an error)."""
-    model.write().save(path)
+def save(model: CodedForest, path: str) -> None:
+    """Save the dictionary and the forest below a new folder (an existing one is an error)."""
+    model.codes.write.parquet(f"{path}/codes")
+    model.pipeline.write().save(f"{path}/forest")
 
 
-def load(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load(path: str) -> CodedForest:
+    codes = SparkSession.active().read.parquet(f"{path}/codes")
+    return CodedForest(codes, PipelineModel.load(f"{path}/forest"))
 
 
-def num_trees(model: PipelineModel) -> int:
-    return model.stages[-1].getNumTrees
+def num_trees(model: CodedForest) -> int:
+    return model.pipeline.stages[-1].getNumTrees
 
 
-def num_features(model: PipelineModel) -> int:
-    return model.stages[-1].numFeatures
+def num_features(model: CodedForest) -> int:
+    return model.pipeline.stages[-1].numFeatures

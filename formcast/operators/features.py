@@ -11,6 +11,10 @@ from formcast.operators.sequence import dense_sequence
 CODED_COLUMNS = ("venue", "opponent")
 CODE_NAMES = {"venue": "venue_code", "opponent": "opp_code"}
 
+# The largest dictionary of one column that is sent to every task, and what a code adds to its text.
+BROADCAST_BYTES = 32 << 20
+BYTES_PER_CODE = 32
+
 FEATURE_COLUMNS = [
     "team", "date", "season", "venue", "opponent", "result",
     "gf", "ga", "sh", "sot", "dist", "fk", "pk", "pkatt",
@@ -48,22 +52,25 @@ def category_dictionary(rows: DataFrame, columns=CODED_COLUMNS) -> DataFrame:
     )
 
 
-def apply_codes(rows: DataFrame, dictionary: DataFrame, columns=CODED_COLUMNS) -> DataFrame:
-    """Add ``<col>_code`` per coded column; values absent from the dictionary get -1.
+def apply_codes(rows: DataFrame, dictionary: DataFrame, names: dict[str, str] = CODE_NAMES) -> DataFrame:
+    """Add a code for each column in ``names``, under the name given there; -1 where the dictionary lacks the value.
 
-    The dictionary join is left to adaptive execution: it becomes a
-    broadcast only once the dictionary's measured size is under the
-    broadcast threshold, and a shuffle join otherwise.
+    Each column's part of the dictionary is measured first. A part of at most
+    ``BROADCAST_BYTES`` is sent to the rows, which then stay where they are,
+    however few values the column has. A larger one is joined by a shuffle; with so
+    many values, adaptive execution can split those that are frequent.
     """
+    size = F.sum(F.octet_length("value") + BYTES_PER_CODE).alias("size")
+    sizes = {r.column_name: r["size"] for r in dictionary.groupBy("column_name").agg(size).collect()}
     out = rows
-    for c in columns:
+    for c, name in names.items():
         codes = dictionary.where(F.col("column_name") == c).select(
-            F.col("value").alias(f"_{c}_value"), F.col("code").alias(f"_{c}_code")
-        )
-        out = out.join(codes, out[c] == codes[f"_{c}_value"], "left")
-        out = out.withColumn(CODE_NAMES[c], F.coalesce(F.col(f"_{c}_code"), F.lit(-1))).drop(
-            f"_{c}_value", f"_{c}_code"
+            F.col("value").alias("_value"), F.col("code").alias("_code")
         )
+        if sizes.get(c, 0) <= BROADCAST_BYTES:
+            codes = F.broadcast(codes)
+        out = out.join(codes, out[c] == codes["_value"], "left")
+        out = out.withColumn(name, F.coalesce(F.col("_code"), F.lit(-1))).drop("_value", "_code")
     return out
 
 

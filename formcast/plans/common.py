@@ -68,6 +68,12 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     marker.getFileSystem(spark._jsc.hadoopConfiguration()).create(marker, True).close()
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder; only for those that the caller wrote itself in this run."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def complete_attempt(spark: SparkSession, parent: str) -> str | None:
     """The first completed folder under ``parent``, where each attempt at a write has its own."""
     done = sorted(name for name, complete in folders(spark, parent).items() if complete)

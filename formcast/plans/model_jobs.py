@@ -288,7 +288,12 @@ def upcoming_consensus_picks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_requests(parsed: DataFrame, alias_table: DataFrame, model) -> DataFrame:
     """``(request_id, prediction)`` for each accepted request, from its earliest line."""
-    inputs = request_inputs(requests.accepted_once(parsed), alias_table)
+    return score_accepted(requests.accepted_once(parsed), alias_table, model)
+
+
+def score_accepted(accepted: DataFrame, alias_table: DataFrame, model) -> DataFrame:
+    """``(request_id, prediction)`` for requests known to be readable, one row each."""
+    inputs = request_inputs(accepted, alias_table)
     return forest.predict(model, inputs).select("request_id", F.col("predicted").alias("prediction"))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from formcast.plans.common import aliases, table, written
-from formcast.plans.model_jobs import saved_model, score_requests
+from formcast.plans.model_jobs import saved_model, score_accepted
 from formcast.session import run_folder
 from formcast.sources.tables import table_path
 from formcast.streaming import current_rows as current_stream
@@ -61,10 +61,11 @@ def stream_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upload lines parsed as they arrive, bound by their file's header."""
+    """Upload lines parsed as they arrive, bound by their file's header, malformed ones written apart."""
     out = run_folder(spark, "stream_upload_ingest")
     schema = table(spark, data_dir, "csv_uploads").schema
     _run(upload_stream.start(spark, stream_source(data_dir, "csv_uploads"), schema, out, f"{out}/_checkpoint"))
+    written(upload_stream.read_malformed(spark, out), f"{out}/malformed")
     return upload_stream.read_rows(spark, out)
 
 
@@ -74,7 +75,7 @@ def stream_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = table(spark, data_dir, "score_requests").schema
     _run(request_stream.start_counts(spark, stream_source(data_dir, "score_requests"), schema,
                                      f"{out}/counts", f"{out}/_checkpoint"))
-    return spark.read.parquet(f"{out}/counts")
+    return request_stream.read_counts(spark, f"{out}/counts")
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +83,11 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "stream_score_requests")
     schema = table(spark, data_dir, "score_requests").schema
     model = saved_model(spark, data_dir, "base")
-    _run(request_stream.start_scoring(spark, stream_source(data_dir, "score_requests"), schema, model,
-                                      aliases(spark, data_dir), out, f"{out}/_checkpoint", score_requests))
+    source = stream_source(data_dir, "score_requests")
+    rejections = request_stream.start_rejections(spark, source, schema, out, f"{out}/_rejections_checkpoint")
+    _run(request_stream.start_scoring(spark, source, schema, model, aliases(spark, data_dir), out,
+                                      f"{out}/_checkpoint", score_accepted))
+    _run(rejections)
     return request_stream.read_predictions(spark, out)
 
 

@@ -14,11 +14,14 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streams that remember every request keep their state on disk, not in the heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
 def apply_recommended_conf(spark: SparkSession) -> None:
-    """Turn on adaptive execution and its skew and coalescing rules (Spark's defaults).
+    """Turn on adaptive execution with its skew and coalescing rules, and stream state on disk.
 
     Jobs do not change session settings themselves; call this once on a
     session whose settings differ.

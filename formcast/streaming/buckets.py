@@ -1,21 +1,8 @@
-"""Bucket numbers for tables partitioned by the hash of a key, and folders that batches own."""
+"""Table folders that micro-batches own."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-BUCKET = "bucket"
-
-
-def bucket_of(key: Column, buckets: int) -> Column:
-    """A stable bucket number in ``[0, buckets)`` for a key."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-def touched_buckets(batch: DataFrame) -> list[int]:
-    """The bucket numbers present in a batch (at most the bucket count)."""
-    return [r[BUCKET] for r in batch.select(BUCKET).distinct().collect()]
+from pyspark.sql import DataFrame
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:

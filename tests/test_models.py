@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from formcast.ml import forest
+from formcast.operators import features
 from formcast.plans import model_jobs
 from formcast.plans.common import aliases, complete_attempt, played
 from formcast.plans.request_jobs import request_inputs
@@ -38,10 +39,26 @@ def test_fixed_layout_repeats_the_fit(spark, small_dir, base_fit):
 
 def test_encoders_come_from_training_rows(spark, base_fit):
     model, train = base_fit
-    indexer = model.stages[0]
-    venues, opponents = indexer.labelsArray
-    assert list(venues) == sorted(set(r.venue for r in train.select("venue").distinct().collect()))
-    assert list(opponents) == sorted(opponents)
+    for column in ("venue", "opponent"):
+        learned = {r.value: r.code for r in model.codes.where(F.col("column_name") == column).collect()}
+        values = sorted({r[0] for r in train.select(column).distinct().collect()})
+        assert learned == {value: code for code, value in enumerate(values)}
+
+
+def test_partitions_grow_once_there_are_many():
+    rows = (0, 50_000, 157_000, 20_000_000, 1_000_000_000, 10_000_000_000)
+    assert [forest.layout_partitions(n) for n in rows] == [4, 5, 16, 2_000, 2_000, 10_000]
+
+
+@pytest.mark.parametrize("limit", [0, features.BROADCAST_BYTES])
+def test_codes_are_the_same_however_the_dictionary_travels(spark, monkeypatch, limit):
+    monkeypatch.setattr(features, "BROADCAST_BYTES", limit)
+    rows = spark.createDataFrame([("Home", "Alpha"), ("Away", "Beta"), ("Home", None)], "venue string, opponent string")
+    codes = features.category_dictionary(rows.limit(1))
+    coded = features.apply_codes(rows, codes)
+    assert sorted(tuple(r)[2:] for r in coded.collect()) == [(-1, -1), (0, -1), (0, 0)]
+    if limit:
+        assert "hashpartitioning(venue" not in coded._jdf.queryExecution().executedPlan().toString()
 
 
 def test_request_scores_the_same_alone_and_in_a_batch(spark, small_dir, base_fit):

@@ -1,5 +1,8 @@
 """Streaming jobs equal their batch results across batch splits, restarts and replays."""
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -8,8 +11,9 @@ from formcast.operators.features import feature_table
 from formcast.operators.form import latest_form
 from formcast.plans import model_jobs
 from formcast.plans.common import aliases
+from formcast.session import RECOMMENDED_CONF, apply_recommended_conf
 from formcast.sources.csv_lines import parse_upload_lines, well_formed, upload_row_columns
-from formcast.sources.requests import parse_requests
+from formcast.sources.requests import parse_requests, rejected
 from formcast.sources.tables import read_table
 from formcast.streaming import current_rows as current_stream
 from formcast.streaming import requests as request_stream
@@ -114,12 +118,54 @@ def test_request_monitor_and_scoring_survive_restart(spark, small_dir, tmp_path)
         request_stream.start_counts(spark, str(source), raw.schema, counts, str(tmp_path / "c1"),
                                     max_files_per_trigger=1).awaitTermination()
         request_stream.start_scoring(spark, str(source), raw.schema, model, aliases(spark, small_dir), scores,
-                                     str(tmp_path / "c2"), model_jobs.score_requests,
+                                     str(tmp_path / "c2"), model_jobs.score_accepted,
                                      max_files_per_trigger=1).awaitTermination()
+        request_stream.start_rejections(spark, str(source), raw.schema, scores, str(tmp_path / "c3"),
+                                        max_files_per_trigger=1).awaitTermination()
     parsed = parse_requests(raw)
     expected_counts = request_stream.hourly_counts(parsed)
-    assert _rows(spark.read.parquet(counts)) == _rows(expected_counts)
+    assert _rows(request_stream.read_counts(spark, counts)) == _rows(expected_counts)
+    assert _rows(spark.read.parquet(f"{scores}/rejected")) == _rows(rejected(parsed))
     batch = model_jobs.score_requests(parsed, aliases(spark, small_dir), model)
     got = request_stream.read_predictions(spark, scores)
     assert got.count() == got.select("request_id").distinct().count()
     assert _rows(got) == _rows(batch)
+
+
+@pytest.fixture
+def recommended(spark):
+    before = {key: spark.conf.get(key, None) for key in RECOMMENDED_CONF}
+    apply_recommended_conf(spark)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value) if value is not None else spark.conf.unset(key)
+
+
+def test_a_retry_in_a_later_batch_is_not_answered_again(spark, recommended, tmp_path):
+    # Requests made up for the test: 7 is retried within a batch and across batches.
+    body = '{{"request_id": {}, "venue": "Home", "opponent": "{}", "time": "15:00", "date": "2024-04-02"}}'
+    schema = "received_at timestamp_ntz, body string"
+    batches = [[(2, 7, "late"), (1, 7, "first"), (3, 8, "only")], [(4, 7, "retry"), (5, 9, "new")], [(6, 8, "retry")]]
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+
+    def echo(accepted, aliases, model):
+        return accepted.select("request_id", F.length("opponent").alias("prediction"))
+
+    for lines in batches:
+        rows = [(dt.datetime(2024, 1, 1, minute), body.format(rid, opponent)) for minute, rid, opponent in lines]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+        request_stream.start_scoring(spark, source, spark.read.parquet(source).schema, None, None, out,
+                                     str(tmp_path / "progress"), echo).awaitTermination()
+    got = sorted(tuple(r) for r in request_stream.read_predictions(spark, out).collect())
+    assert got == [(7, len("first")), (8, len("only")), (9, len("new"))]
+
+
+def test_counts_keep_a_readable_table_and_few_versions(spark, tmp_path):
+    path = tmp_path / "counts"
+    assert request_stream.read_counts(spark, str(path)).count() == 0
+    writer = request_stream.CompleteTableWriter(str(path))
+    for batch_id in range(request_stream.KEPT_VERSIONS + 2):
+        writer(spark.range(batch_id).toDF("lines"), batch_id)
+    (path / "version=99-unfinished").mkdir()  # made for the test: a write that never completed
+    assert request_stream.read_counts(spark, str(path)).count() == batch_id
+    assert len(list(path.glob("version=*"))) == request_stream.KEPT_VERSIONS + 1
