@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.operators.features import apply_codes, training_dictionary, usable_rows, with_new_team
+from formcast.operators.names import nearest_names
 from formcast.functions.scalars import day_code, hour_from_time, parse_match_date
-from formcast.plans.common import CUTOFF, aliases, played, table
+from formcast.plans.common import CUTOFF, aliases, current, played, table, written
 from formcast.plans.sql_parts import CURRENT_CTE, DICTIONARY_CTE, REQUESTS_CTE, USABLE_CTE, date_of, hour_of
+from formcast.session import run_folder
 from formcast.sources import requests
 
 
@@ -51,6 +53,19 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.select("request_id", "venue_code", "opp_code", "hour", "day_code")
 
 
+def request_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opponent names in readable requests that match no known club, with the name probably meant, written as a table.
+
+    Each of them is a candidate for the alias table: the model treats it as a club it never saw.
+    """
+    readable = parsed_requests(spark, data_dir).where(F.col("reason").isNull())
+    asked = readable.groupBy(F.trim("opponent").alias("text")).agg(F.count(F.lit(1)).alias("lines"))
+    names = current(spark, data_dir).select(F.col("opponent").alias("name")).union(aliases(spark, data_dir).select("name")).distinct()
+    unknown = asked.join(names, asked["text"] == names["name"], "left_anti")
+    found = nearest_names(unknown, names).select(F.col("text").alias("opponent"), "lines", "suggestion", "distance")
+    return written(found, f"{run_folder(spark, 'request_name_suggestions')}/suggestions")
+
+
 # Result SQL (DuckDB, input tables as views) stating what each job returns.
 
 REJECTED_REQUESTS_SQL = f"WITH {REQUESTS_CTE} SELECT received_at, body, reason FROM req_checked WHERE reason IS NOT NULL"
