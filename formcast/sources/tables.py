@@ -44,15 +44,6 @@ CURRENT_COLUMNS = ["team", "date"] + [
 # The eight per-match statistics averaged into form.
 FORM_STATS = ["gf", "ga", "sh", "sot", "dist", "fk", "pk", "pkatt"]
 
-TABLE_NAMES = (
-    "match_log",
-    "csv_uploads",
-    "score_requests",
-    "team_aliases",
-    "league_rosters",
-    "competitions",
-)
-
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -61,7 +52,3 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one of the input tables stored as ``<base_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(base_dir, name))
-
-
-def read_match_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "match_log")
