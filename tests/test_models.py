@@ -47,7 +47,7 @@ def test_encoders_come_from_training_rows(spark, base_fit):
 
 def test_partitions_grow_once_there_are_many():
     rows = (0, 50_000, 157_000, 20_000_000, 1_000_000_000, 10_000_000_000)
-    assert [forest.layout_partitions(n) for n in rows] == [4, 5, 16, 2_000, 2_000, 10_000]
+    assert [forest.layout_partitions(n) for n in rows] == [4, 5, 16, 24, 500, 5_000]
 
 
 @pytest.mark.parametrize("limit", [0, features.BROADCAST_BYTES])
