@@ -4,9 +4,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from formcast.operators.current import current_rows, merge_into_resolved, merge_versions
+from formcast.operators.current import current_rows, current_rows_of_files, merge_into_resolved, merge_versions
 from formcast.operators.sequence import dense_sequence
-from formcast.plans.common import complete_versions
+from formcast.plans.common import complete_versions, current
 from formcast.plans.upload_jobs import read_merged_log, upsert_log
 from formcast.sources.tables import MATCH_LOG_SCHEMA
 
@@ -32,6 +32,26 @@ def test_latest_version_wins_and_bad_dates_drop(spark):
     assert [(r.date, r.result, r.ingested_at) for r in rows] == [(dt.date(2022, 1, 1), "W", T1)]
 
 
+def test_log_in_files_gives_the_same_current_rows(spark, tmp_path):
+    path = str(tmp_path / "match_log.parquet")
+    days = [f"2022-{m}-{d}" for m in range(1, 6) for d in range(1, 28)]
+    once = [(f"Club {i}", day, "W", T0) for i in range(9) for day in days]
+    again = [("Club 1", day, "L", T1) for day in days[::3]] + [("Club 2", day, r, T0) for day in days[::5] for r in ("D", None)]
+    for rows in (once, again, [("Club 3", "no day", "W", T1), ("New", "2022-01-01", None, T0)]):
+        _log(spark, rows).repartition(2).write.mode("append").parquet(path)
+    log = spark.read.parquet(path)
+    for part in (log, log.where("result is null or result != 'W'"), log.where("false")):
+        wanted = current_rows(part)
+        found = current_rows_of_files(part).select(*wanted.columns)
+        assert sorted(map(str, found.collect())) == sorted(map(str, wanted.collect()))
+
+
+def test_rows_scraped_once_are_stored_without_a_shuffle_of_whole_rows(spark, tmp_path):
+    teams = [f"Club {i}" for i in (5, 3, 8, 1, 9, 2)]
+    _log(spark, [(t, "2022-01-01", "W", T0) for t in teams]).coalesce(1).write.parquet(str(tmp_path / "match_log.parquet"))
+    assert [r.team for r in current(spark, str(tmp_path)).collect()] == teams
+
+
 def test_upload_wins_on_equal_stamp_and_rerun_is_unchanged(spark, tmp_path):
     log = _log(spark, [("Alpha", "2022-01-01", "L", T1), ("Alpha", "2022-01-08", "D", T1)])
     uploads = spark.createDataFrame(
