@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from formcast.operators.current import current_rows, current_rows_of_files, merge_into_resolved, merge_versions
+from formcast.operators.current import current_rows, current_rows_of_files, merge_into_resolved, merge_versions, with_alone
 from formcast.operators.sequence import dense_sequence
 from formcast.plans.common import complete_versions, current
 from formcast.plans.upload_jobs import read_merged_log, upsert_log
@@ -52,6 +52,15 @@ def test_rows_scraped_once_are_stored_without_a_shuffle_of_whole_rows(spark, tmp
     assert [r.team for r in current(spark, str(tmp_path)).collect()] == teams
 
 
+def test_only_rows_that_share_their_values_are_compared(spark, tmp_path):
+    rows = [("a", 0.0), ("a", -0.0), ("b", float("nan")), ("b", float("nan")), ("c", None), ("c", None), ("c", 1.0), (None, 1.0), ("d", 2.0)]
+    spark.createDataFrame(rows, "name string, value double").repartition(3).write.parquet(str(tmp_path / "rows"))
+    marked = with_alone(spark.read.parquet(str(tmp_path / "rows")), [F.col("name"), F.col("value")])
+    # Nulls do not count in a hash, so the last two values of 1.0 may be compared, or not.
+    assert sorted(r.name for r in marked.where("not _alone and name is not null and (value is null or value != 1)").collect()) == list("aabbcc")
+    assert [r.name for r in marked.where("_alone and value = 2").collect()] == ["d"]
+
+
 def test_upload_wins_on_equal_stamp_and_rerun_is_unchanged(spark, tmp_path):
     log = _log(spark, [("Alpha", "2022-01-01", "L", T1), ("Alpha", "2022-01-08", "D", T1)])
     uploads = spark.createDataFrame(
