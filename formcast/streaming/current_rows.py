@@ -11,25 +11,26 @@ the batch computations over the whole log.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from formcast.operators.current import current_rows, latest_per_key, played_rows
+from formcast.operators.current import current_rows, current_rows_of_files, latest_of_files, played_rows
 from formcast.operators.features import feature_table, unusable_kickoffs
 from formcast.operators.form import latest_form
 from formcast.sources.tables import CURRENT_COLUMNS
 from formcast.streaming.buckets import write_batch
 
-_VALUES = [c for c in CURRENT_COLUMNS if c not in ("team", "date")]
-
 
 class CurrentRowsWriter:
-    """``foreachBatch`` function adding each batch's resolved rows to the table."""
+    """``foreachBatch`` function adding each batch's resolved rows to the table.
+
+    A batch with the ``_metadata`` of its files is resolved without a shuffle of all its rows.
+    """
 
     def __init__(self, current_path: str):
         self.current_path = current_path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        write_batch(current_rows(batch), self.current_path, batch_id)
+        resolve = current_rows_of_files if "_metadata" in batch.columns else current_rows
+        write_batch(resolve(batch), self.current_path, batch_id)
 
 
 def start(
@@ -45,7 +46,7 @@ def start(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
+    stream = reader.parquet(source).select("*", "_metadata")
     writer = stream.writeStream.foreachBatch(CurrentRowsWriter(current_path)).option(
         "checkpointLocation", checkpoint
     )
@@ -55,8 +56,7 @@ def start(
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """One row per team and day: the version scraped last, of all batches so far."""
-    versions = spark.read.parquet(path)
-    return latest_per_key(versions, ["team", "date"], _VALUES, [F.col("ingested_at")]).select(*CURRENT_COLUMNS)
+    return latest_of_files(spark.read.parquet(path)).select(*CURRENT_COLUMNS)
 
 
 def read_form(spark: SparkSession, path: str) -> DataFrame:

@@ -67,6 +67,15 @@ def test_current_rows_and_form_survive_restart(spark, small_dir, tmp_path):
     assert _rows(features) == _rows(feature_table(played_rows(current_rows(log))))
 
 
+def test_streamed_rows_without_a_later_version_stay_in_place(spark, small_dir, tmp_path):
+    log = read_table(spark, small_dir, "match_log").dropDuplicates(["team"]).limit(50)
+    log.orderBy(F.xxhash64("team")).coalesce(1).write.parquet(str(tmp_path / "source"))
+    current_stream.start(spark, str(tmp_path / "source"), log.schema, str(tmp_path / "current"), str(tmp_path / "ckpt")).awaitTermination()
+    came = [r.team for r in spark.read.parquet(str(tmp_path / "source")).collect()]
+    assert len(came) == 50
+    assert [r.team for r in current_stream.read_current(spark, str(tmp_path / "current")).collect()] == came
+
+
 def test_replayed_batch_changes_nothing(spark, small_dir, tmp_path):
     log = read_table(spark, small_dir, "match_log")
     writer = current_stream.CurrentRowsWriter(str(tmp_path / "current"))
