@@ -45,6 +45,22 @@ def test_ratings_solve_the_equations_of_each_season(spark):
     assert counts == {("C", "c0"): (1, int(a > b), int(a < b)), ("C", "c1"): (1, int(b > a), int(b < a))}
 
 
+def test_steps_do_not_shuffle_names(spark, monkeypatch):
+    plans, checkpoint = [], type(spark.range(0)).checkpoint
+
+    def noted(self, eager=True):
+        plans.append(self._jdf.queryExecution().optimizedPlan().toString())
+        return checkpoint(self, eager)
+
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", noted)
+    day = dt.date(2020, 1, 1)
+    rows = [("A", 2020, day, "x", "y", 1.0, 0.0), ("A", 2020, day, "y", "z", 2.0, 0.0), ("A", 2020, day, "w", "z", 2.0, 2.0)]
+    found = team_ratings(spark.createDataFrame(rows, FIXTURES)).collect()
+    assert {r.club for r in found} == set("wxyz")
+    steps = [p for p in plans if "moved" in p]
+    assert len(steps) > 1 and not any("club" in p for p in steps[1:])
+
+
 def test_no_matches_give_no_ratings(spark):
     assert team_ratings(spark.createDataFrame([], FIXTURES)).count() == 0
 
