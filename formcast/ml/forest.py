@@ -39,8 +39,9 @@ SEED = 1
 MIN_INSTANCES_PER_NODE = 5
 MAX_DEPTH = 10
 MAX_BINS = 32
-# Node ids are cached between levels, in the session's checkpoint folder.
-CACHE_NODE_IDS = True
+# The node of each row in each tree is found anew at every level. Cached, it takes several times the space of
+# the training rows, in memory or on disk, and the model is the same.
+CACHE_NODE_IDS = False
 # Memory for the split statistics of one pass. It decides which nodes are split
 # together, and with that the features drawn for each, so it is part of the model.
 NODE_MEMORY_MB = 256

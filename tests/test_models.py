@@ -50,6 +50,10 @@ def test_partitions_grow_once_there_are_many():
     assert [forest.layout_partitions(n) for n in rows] == [4, 5, 16, 24, 500, 5_000]
 
 
+def test_a_fit_keeps_no_node_ids_of_its_rows():
+    assert not forest.forest_pipeline(["hour"]).getStages()[-1].getCacheNodeIds()
+
+
 @pytest.mark.parametrize("limit", [0, features.BROADCAST_BYTES])
 def test_codes_are_the_same_however_the_dictionary_travels(spark, monkeypatch, limit):
     monkeypatch.setattr(features, "BROADCAST_BYTES", limit)
