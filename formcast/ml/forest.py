@@ -39,9 +39,10 @@ SEED = 1
 MIN_INSTANCES_PER_NODE = 5
 MAX_DEPTH = 10
 MAX_BINS = 32
-# The node of each row in each tree is found anew at every level. Cached, it takes several times the space of
-# the training rows, in memory or on disk, and the model is the same.
-CACHE_NODE_IDS = False
+# The node of each row in each tree is cached between levels up to this size. A larger cache crowds the training
+# rows out of memory and fills disks; nodes are then found anew at every level, and the model is the same.
+CACHED_NODE_ID_BYTES = 1 << 30
+BYTES_PER_NODE_ID = 4
 # Memory for the split statistics of one pass. It decides which nodes are split
 # together, and with that the features drawn for each, so it is part of the model.
 NODE_MEMORY_MB = 256
@@ -64,14 +65,15 @@ def feature_names(with_form: bool) -> list[str]:
 
 def forest_pipeline(
     names: list[str], max_depth: int = MAX_DEPTH, label: str = "target",
-    num_trees: int = NUM_TREES, min_instances: int = MIN_INSTANCES_PER_NODE,
+    num_trees: int = NUM_TREES, min_instances: int = MIN_INSTANCES_PER_NODE, n_rows: int = 0,
 ) -> Pipeline:
+    """The untrained forest over the features ``names``, for ``n_rows`` training rows."""
     assembler = VectorAssembler(inputCols=names, outputCol="features", handleInvalid="error")
     forest = RandomForestClassifier(
         labelCol=label, featuresCol="features", numTrees=num_trees, seed=SEED,
         minInstancesPerNode=min_instances, maxDepth=max_depth, maxBins=MAX_BINS,
         featureSubsetStrategy=str(max(1, int(math.floor(math.sqrt(len(names)))))),
-        cacheNodeIds=CACHE_NODE_IDS, maxMemoryInMB=NODE_MEMORY_MB,
+        cacheNodeIds=n_rows * num_trees * BYTES_PER_NODE_ID <= CACHED_NODE_ID_BYTES, maxMemoryInMB=NODE_MEMORY_MB,
     )
     return Pipeline(stages=[assembler, forest])
 
@@ -122,8 +124,9 @@ def fit(train: DataFrame, with_form: bool, max_depth: int = MAX_DEPTH, names: li
     names = names or feature_names(with_form)
     codes = category_dictionary(train).checkpoint()
     coded = apply_codes(train, codes, CODE_OF).select("team", "date", settings.get("label", "target"), *names)
-    laid_out = stable_layout(coded, layout_partitions(train.count())).drop("team", "date").checkpoint()
-    return CodedForest(codes, forest_pipeline(names, max_depth, **settings).fit(laid_out))
+    n_rows = train.count()
+    laid_out = stable_layout(coded, layout_partitions(n_rows)).drop("team", "date").checkpoint()
+    return CodedForest(codes, forest_pipeline(names, max_depth, n_rows=n_rows, **settings).fit(laid_out))
 
 
 def predict(model: CodedForest, rows: DataFrame) -> DataFrame:

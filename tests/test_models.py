@@ -50,8 +50,16 @@ def test_partitions_grow_once_there_are_many():
     assert [forest.layout_partitions(n) for n in rows] == [4, 5, 16, 24, 500, 5_000]
 
 
-def test_a_fit_keeps_no_node_ids_of_its_rows():
-    assert not forest.forest_pipeline(["hour"]).getStages()[-1].getCacheNodeIds()
+def test_node_ids_are_cached_only_while_they_are_few():
+    cached = [forest.forest_pipeline(["hour"], n_rows=n).getStages()[-1].getCacheNodeIds() for n in (5_000_000, 15_000_000)]
+    assert cached == [True, False]
+
+
+def test_the_forest_is_the_same_without_cached_node_ids(spark, small_dir, base_fit, monkeypatch):
+    model, train = base_fit
+    monkeypatch.setattr(forest, "CACHED_NODE_ID_BYTES", 0)
+    test = model_jobs.modelling_rows(played(spark, small_dir), False).where("date >= '2022-01-01'")
+    assert _probs(model, test) == _probs(forest.fit(train, False), test)
 
 
 @pytest.mark.parametrize("limit", [0, features.BROADCAST_BYTES])
